@@ -9,7 +9,7 @@ it is large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstat.config import (
@@ -22,7 +22,8 @@ from panelstat.config import (
     SHOULDER_MONTHS,
     Params,
 )
-from panelstat.session import BROADCAST_MAX_ROWS, broadcast_if_small
+from panelstat.operators.panel import global_rank
+from panelstat.session import broadcast_if_small
 
 DIM_DATE_COLUMNS = ["date", "date_key", "year", "month", "quarter", "month_name", "season",
                     "is_covid_period"]
@@ -74,33 +75,10 @@ def build_dim_date(hotel: DataFrame, intl: DataFrame, params: Params = Params())
     )
 
 
-def sequential_keys(df: DataFrame, order_col: str, key_col: str, spark: SparkSession) -> DataFrame:
-    """Number the rows 1..n in ascending byte order of ``order_col`` (unique).
-
-    A proven-small input is ranked by one window. A large input is range
-    partitioned and sorted in parallel, checkpointed so the partitioning is
-    fixed, and each row's key is its partition's offset plus its position.
-    """
-    if df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        w = Window.orderBy(F.col(order_col))
-        return df.withColumn(key_col, F.row_number().over(w).cast("int"))
-    ranged = df.repartitionByRange(order_col).sortWithinPartitions(order_col).checkpoint()
-    ids = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_mid"), 33)
-    counts = ids.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, ["_off"])
-    keyed = ids.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    pos = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
-    return keyed.withColumn(key_col, (F.col("_off") + pos + 1).cast("int")).drop("_mid", "_part", "_off")
-
-
 def build_dim_region(region_map: DataFrame, spark: SparkSession) -> DataFrame:
     """Distinct published regions keyed 1..n in byte order, with an island flag."""
     regions = region_map.groupBy("region").agg(F.bool_or("is_island").alias("is_island"))
-    keyed = sequential_keys(regions, "region", "region_key", spark)
+    keyed = global_rank(regions, [F.col("region").asc()], "region_key", spark)
     return keyed.select("region_key", "region", "is_island")
 
 

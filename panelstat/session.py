@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,11 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        # A local session runs every executor on this machine, so a fresh
+        # folder here is shared by all of them.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelstat-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise ValueError(
         "No shared folder: start the session with spark.checkpoint.dir set "
         "to a folder every executor can reach."
