@@ -1,28 +1,24 @@
 """Reference SQL (DuckDB dialect) that states what the jobs return.
 
-Each ``<query>.sql`` file is a final SELECT over shared common table
-expressions (``prelude.sql``) that re-derive the validated, parsed and
-conformed tables straight from the landing tables. Tests run them with
-DuckDB over the same Parquet files and compare with the Spark jobs.
+See :mod:`panelstat.sql.reference`: a shared prelude of common table
+expressions that re-derive the validated, parsed and conformed tables straight
+from the landing tables, and one final SELECT per job.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-_DIR = Path(__file__).parent
-
-
-def prelude() -> str:
-    return (_DIR / "prelude.sql").read_text()
+from panelstat.sql.reference import PRELUDE, QUERIES
 
 
 def query_sql(name: str) -> str:
-    """Full DuckDB statement for ``name``: prelude CTEs, then its SELECT."""
-    return prelude() + "\n" + (_DIR / f"{name}.sql").read_text()
+    """Full DuckDB statement for ``name``: the prelude, then its SELECT."""
+    body = QUERIES[name].lstrip()
+    if body.startswith("WITH "):
+        # The query's own common table expressions extend the prelude's list.
+        return PRELUDE.rstrip() + ",\n" + body[len("WITH "):]
+    return PRELUDE + body
 
 
 def oracle_queries() -> dict[str, str]:
-    """Every query that has reference SQL, by name."""
-    names = sorted(p.stem for p in _DIR.glob("*.sql") if p.stem != "prelude")
-    return {name: query_sql(name) for name in names}
+    """Every job that has reference SQL, by name."""
+    return {name: query_sql(name) for name in QUERIES}
