@@ -17,8 +17,9 @@ from panelstat.config import Params
 from panelstat.operators import landings, parse
 from panelstat.plans import analyses, forecast, measures, quality, serving
 from panelstat.plans.warehouse import Warehouse, _BUILT, fingerprint, ingest, warehouse_for
-from panelstat.session import work_dir
+from panelstat.session import new_run_dir, work_dir
 from panelstat.sources import sinks
+from panelstat.streaming.landing_stream import LandingState, run_landing_stream
 
 P = Params()
 
@@ -353,3 +354,33 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks.write_table(scores, path)
     return spark.read.parquet(path)
 
+
+
+# Streaming ------------------------------------------------------------------
+
+_STREAMS: dict[tuple[str, str], LandingState] = {}
+
+
+def _stream_state(spark: SparkSession, data_dir: str) -> LandingState:
+    key = (data_dir.rstrip("/"), fingerprint(spark, data_dir))
+    state = _STREAMS.get(key)
+    if state is None:
+        run = new_run_dir(spark, "stream")
+        state = run_landing_stream(spark, data_dir, f"{run}/state", f"{run}/checkpoint")
+        _STREAMS[key] = state
+    return state
+
+
+def stream_hotel_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hotel observations maintained by the landing stream (upsert by file)."""
+    return _stream_state(spark, data_dir).observations()
+
+
+def stream_delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation report maintained by the landing stream."""
+    return _stream_state(spark, data_dir).validation()
+
+
+def refresh_star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotel fact maintained cell by cell by the landing stream."""
+    return _stream_state(spark, data_dir).fact_hotel()

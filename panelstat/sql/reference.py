@@ -590,3 +590,12 @@ SELECT t.region, t.market, t.date, t.value AS actual, exp(p.log_value) AS foreca
 FROM s t LEFT JOIN s p ON p.region = t.region AND p.market = t.market
   AND p.date = t.date - INTERVAL 12 MONTH AND p.role = 'train' AND p.log_value IS NOT NULL
 WHERE t.role = 'test'"""
+
+# The streams' final state equals the batch results over the whole tables.
+QUERIES["stream_hotel_observations"] = QUERIES["parse_hotel_export"]
+QUERIES["stream_delivery_validation"] = QUERIES["validate_deliveries"]
+QUERIES["refresh_star_incremental"] = """
+SELECT d.date_key, r.region_key,
+       CAST(CASE c.market WHEN 'All guests' THEN 1 WHEN 'Domestic (Spain)' THEN 2 ELSE 3 END AS INTEGER) AS market_key,
+       c.travellers, c.overnight_stays
+FROM conform_hotel c JOIN dim_date d ON d.date = c.date JOIN dim_region r ON r.region = c.region"""
