@@ -38,7 +38,8 @@ EVENT_SCHEMA = (
 def landing_events(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The manifest and all landed lines as one stream of events."""
     def stream(name, schema):
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+        # New landings arrive as further files named after their table.
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         return reader.parquet(landing_dir)

@@ -59,3 +59,28 @@ class LandingBuilder:
 
 def ts(day: int) -> dt.datetime:
     return dt.datetime(2026, 10, day, 12, 0, 0)
+
+
+def write_parts(builder: LandingBuilder, base: str, part: str, delivery_ids, line_ids) -> None:
+    """Write one arrival of files into ``base``: the manifest rows of
+    ``delivery_ids`` and the lines of ``line_ids``, as single Parquet files
+    named ``<table>-<part>.parquet``."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    d = [r for r in builder.deliveries if r[0] in delivery_ids]
+    pq.write_table(pa.table({
+        "delivery_id": pa.array([r[0] for r in d], pa.int64()),
+        "source_file": pa.array([r[1] for r in d], pa.string()),
+        "export": pa.array([r[2] for r in d], pa.string()),
+        "received_at": pa.array([r[3] for r in d], pa.timestamp("us")),
+        "declared_encoding": pa.array([r[4] for r in d], pa.string()),
+        "line_count": pa.array([r[5] for r in d], pa.int32()),
+    }), f"{base}/deliveries-{part}.parquet")
+    for export, table in (("hotel", "hotel_lines"), ("arrivals", "arrival_lines"), ("spend", "spend_lines")):
+        rows = [r for r in builder.lines[export] if r[0] in line_ids]
+        pq.write_table(pa.table({
+            "delivery_id": pa.array([r[0] for r in rows], pa.int64()),
+            "line_no": pa.array([r[1] for r in rows], pa.int32()),
+            "raw": pa.array([bytes(r[2]) for r in rows], pa.binary()),
+        }), f"{base}/{table}-{part}.parquet")
