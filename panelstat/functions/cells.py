@@ -49,9 +49,21 @@ def unquote(cell: Column) -> Column:
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(cell: Column) -> Column:
-    """Strip leading and trailing Unicode white space."""
-    return F.regexp_replace(cell, rf"^{_WS}+|{_WS}+\z", "")
+    """Strip leading and trailing Unicode white space (a character-set trim,
+    no regular expression)."""
+    return F.btrim(cell, F.lit(UNICODE_WHITE_SPACE))
 
 
 def clean_label(cell: Column) -> Column:
@@ -109,14 +121,18 @@ def period_freq(period: Column) -> Column:
     )
 
 
-def period_date(period: Column) -> Column:
-    """First day of the period a code names; NULL for malformed codes."""
-    year = F.substring(period, 1, 4)
-    freq = period_freq(period)
+def period_date(period: Column, freq: Column | None = None) -> Column:
+    """First day of the period a code names; NULL for malformed codes.
+
+    Pass the already computed ``freq`` of the code to avoid matching twice.
+    The frequency guard admits only valid months and quarters, so building
+    the date cannot fail.
+    """
+    freq = period_freq(period) if freq is None else freq
+    year = F.substring(period, 1, 4).cast("int")
     month = (
         F.when(freq == "month", F.substring(period, 6, 2).cast("int"))
         .when(freq == "quarter", F.substring(period, 6, 1).cast("int") * 3 - 2)
-        .when(freq == "year", F.lit(1))
+        .otherwise(F.lit(1))
     )
-    text = F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lit("01"))
-    return F.when(freq.isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(freq.isNotNull(), F.make_date(year, month, F.lit(1)))

@@ -34,25 +34,39 @@ OBSERVATION_COLUMNS = {
 QUARANTINE_COLUMNS = ["source_file", "line_no", "export", "cells", "header_cells"]
 
 
-def _positions(readable: DataFrame, export: str) -> DataFrame:
-    cols = EXPORT_COLUMNS[export]
-    return readable.where(F.col("export") == export).select(
-        "delivery_id", "source_file", "encoding",
-        F.size("header").alias("header_cells"),
-        *[F.array_position("header", name).cast("int").alias(f"pos_{key}") for key, name in cols.items()],
+# Every column any layout has; a layout without one gets NULL cells there.
+PARSED_KEYS = ["region", "province", "metric", "residence", "data_type", "period", "value"]
+
+
+def _positions(readable: DataFrame) -> DataFrame:
+    """Per readable landing: the 1-based position of each layout column in
+    its header (NULL where its layout lacks the column)."""
+    def position(key: str) -> F.Column:
+        expr = F.lit(None).cast("int")
+        for export, cols in EXPORT_COLUMNS.items():
+            if key in cols:
+                expr = F.when(F.col("export") == export,
+                              F.array_position("header", cols[key]).cast("int")).otherwise(expr)
+        return expr.alias(f"pos_{key}")
+
+    return readable.select(
+        "delivery_id", "export", "source_file", "encoding",
+        F.size("header").alias("header_cells"), *[position(k) for k in PARSED_KEYS],
     )
 
 
-def split_lines(lines: DataFrame, readable: DataFrame, export: str) -> DataFrame:
-    """Data lines of the readable landings of ``export``, one row per
-    (delivery, line), decoded and split into unquoted cells.
+def split_lines(lines: DataFrame, readable: DataFrame) -> DataFrame:
+    """Data lines of the readable landings, one row per (delivery, line),
+    decoded and split into unquoted cells.
 
-    Columns: ``source_file, delivery_id, line_no, cells, header_cells`` and
-    one ``cell_<name>`` per layout column (unquoted, not yet stripped).
+    ``lines`` carries an ``export`` column (see ``Landing.all_lines``); a
+    landing reads only the lines of the table its export names. Columns:
+    ``export, source_file, delivery_id, line_no, cells, header_cells`` and one
+    ``cell_<key>`` per layout column (unquoted, not yet stripped).
     """
-    positions = broadcast_if_small(_positions(readable, export))
-    wanted = lines.join(positions.select("delivery_id"), "delivery_id", "left_semi")
-    unique = wanted.where(F.col("line_no") > 1).dropDuplicates(["delivery_id", "line_no"])
+    positions = broadcast_if_small(_positions(readable))
+    wanted = lines.join(positions.select("delivery_id", "export"), ["delivery_id", "export"], "left_semi")
+    unique = wanted.where(F.col("line_no") > 1).dropDuplicates(["delivery_id", "line_no"]).drop("export")
     joined = unique.join(positions, "delivery_id")
     split = joined.withColumn(
         "cell_list",
@@ -60,44 +74,35 @@ def split_lines(lines: DataFrame, readable: DataFrame, export: str) -> DataFrame
     )
     picked = [
         cells.unquote(F.try_element_at("cell_list", F.col(f"pos_{key}"))).alias(f"cell_{key}")
-        for key in EXPORT_COLUMNS[export]
+        for key in PARSED_KEYS
     ]
     return split.select(
-        "source_file", "delivery_id", "line_no",
+        "export", "source_file", "delivery_id", "line_no",
         F.size("cell_list").alias("cells"), "header_cells", *picked,
     )
 
 
-def parse_cells(split: DataFrame, export: str) -> DataFrame:
-    """Typed columns for every data line, with ``well_formed`` telling whether
-    its cell count equals the header's (only those lines are observations).
+def parse_cells(split: DataFrame) -> DataFrame:
+    """Typed columns for every data line of every layout, with ``well_formed``
+    telling whether its cell count equals the header's (only those lines are
+    observations). Columns a layout lacks are NULL.
 
     Also keeps ``delivery_id``, the cell counts and the unquoted, unstripped
     value cell ``value_cell`` for the value catalogue.
     """
-    period = cells.clean_label(F.col("cell_period"))
-    out = {
-        "source_file": F.col("source_file"),
-        "line_no": F.col("line_no"),
-        "region": cells.strip_region_code(cells.clean_label(F.col("cell_region"))),
-    }
-    if export == "hotel":
-        out["province"] = cells.clean_label(F.col("cell_province"))
-        out["metric"] = cells.clean_label(F.col("cell_metric"))
-        out["residence"] = cells.clean_label(F.col("cell_residence"))
-    else:
-        out["data_type"] = cells.clean_label(F.col("cell_data_type"))
-        if export == "spend":
-            out["metric"] = cells.clean_label(F.col("cell_metric"))
-    out["period"] = period
-    out["freq"] = cells.period_freq(period)
-    out["date"] = cells.period_date(period)
-    out["value"] = cells.parse_number(F.col("cell_value"))
-    cols = [expr.alias(name) for name, expr in out.items()]
-    return split.select(
-        *cols, "delivery_id", F.col("cell_value").alias("value_cell"), "cells", "header_cells",
-        (F.col("cells") == F.col("header_cells")).alias("well_formed"),
+    labels = {key: cells.clean_label(F.col(f"cell_{key}"))
+              for key in ("province", "metric", "residence", "data_type", "period")}
+    labelled = split.select(
+        "export", "source_file", "line_no",
+        cells.strip_region_code(cells.clean_label(F.col("cell_region"))).alias("region"),
+        *[expr.alias(key) for key, expr in labels.items()],
+        cells.parse_number(F.col("cell_value")).alias("value"),
+        "delivery_id", F.col("cell_value").alias("value_cell"), "cells", "header_cells",
     )
+    # The frequency is matched once and reused for the date.
+    typed = labelled.withColumn("freq", cells.period_freq(F.col("period")))
+    typed = typed.withColumn("date", cells.period_date(F.col("period"), F.col("freq")))
+    return typed.withColumn("well_formed", F.col("cells") == F.col("header_cells"))
 
 
 def quarantined_lines(parsed: DataFrame, export: str) -> DataFrame:

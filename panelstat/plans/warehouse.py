@@ -5,8 +5,9 @@ lost executor costs at most one stage and no long lineage is recomputed:
 
 1. ``landings``: the validation report of every delivery (small).
 2. ``current_files``: the current landing of every source file (small).
-3. ``parsed_<export>``: one row per data line of a readable landing, well
-   formed or not (the cell count is kept to quarantine the rest).
+3. ``parsed``: one row per data line of a readable landing of any layout,
+   well formed or not (the cell count is kept to quarantine the rest),
+   partitioned by layout.
 4. ``conform_hotel`` / ``conform_international``: the facts with natural keys.
 5. The star schema: ``dim_date``, ``dim_region``, ``dim_market``,
    ``fact_hotel``, ``fact_international`` (also as comma-separated text).
@@ -52,7 +53,10 @@ class Warehouse:
 
     # Parsed lines
     def parsed(self, export: str) -> DataFrame:
-        return self.table(f"parsed_{export}")
+        """Every data line of one layout (the table is partitioned by layout)."""
+        rows = self.table("parsed").where(F.col("export") == export)
+        return rows.select(*parse.OBSERVATION_COLUMNS[export], "delivery_id", "value_cell", "cells",
+                           "header_cells", "well_formed")
 
     def observations(self, export: str) -> DataFrame:
         return self.parsed(export).where(F.col("well_formed")).drop("well_formed", "cells", "header_cells")
@@ -93,9 +97,8 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params =
     sinks.write_table(landings.current_per_file(validated), f"{v}/current_files")
     readable = landings.readable_landings(validated)
 
-    for export in EXPORTS:
-        split = parse.split_lines(landing.lines[export], readable, export)
-        sinks.write_table(parse.parse_cells(split, export), f"{v}/parsed_{export}")
+    split = parse.split_lines(landing.all_lines(), readable)
+    sinks.write_table(parse.parse_cells(split), f"{v}/parsed", partition_by=["export"])
 
     hotel = conform.conform_hotel(wh.observations("hotel"), landing.region_map)
     sinks.write_table(hotel, f"{v}/conform_hotel")
@@ -132,16 +135,25 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params =
 _BUILT: dict[tuple[str, str], str] = {}
 
 
+# Files of the landing tables, as single files or as folders of part files.
+_LANDING_FILES = r"/(deliveries|hotel_lines|arrival_lines|spend_lines|region_map)[^/]*\.parquet(/[^/]*)?$"
+
+
 def fingerprint(spark: SparkSession, landing_dir: str) -> str:
-    """A cheap signature of the landing zone: row counts (from Parquet
-    metadata) and the manifest's id and time ranges."""
-    landing = read_landing(spark, landing_dir)
-    d = landing.deliveries.agg(
-        F.count(F.lit(1)).alias("n"), F.sum("delivery_id").alias("s"),
-        F.max("received_at").cast("string").alias("t"),
-    ).first()
-    parts = [str(d.n), str(d.s), str(d.t), str(landing.region_map.count())]
-    parts += [str(df.count()) for df in landing.lines.values()]
+    """A signature of the landing zone's files: how many, their total size and
+    the newest modification time. One job over file metadata; no data is read,
+    and a new landing, a rewritten table or a changed recode list changes it."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(landing_dir)
+        .where(F.col("path").rlike(_LANDING_FILES))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"),
+             F.max("modificationTime").cast("string").alias("newest"))
+        .first()
+    )
+    parts = [landing_dir.rstrip("/"), str(files.n), str(files.bytes), str(files.newest)]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

@@ -143,8 +143,9 @@ class LandingState:
         self.observations().join(broadcast_if_small(hotel_files), "source_file", "left_semi").select(
             "date", "region").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode(
             "overwrite").parquet(f"{self.dir}/touched_cells/batch_id={batch_id}")
-        split = parse.split_lines(lines["hotel"], readable, "hotel")
-        obs = parse.parse_cells(split, "hotel").where(F.col("well_formed")).select(
+        hotel_lines = staged.where(F.col("export") == "hotel")
+        split = parse.split_lines(hotel_lines, readable.where(F.col("export") == "hotel"))
+        obs = parse.parse_cells(split).where(F.col("well_formed")).select(
             *parse.OBSERVATION_COLUMNS["hotel"])
         obs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{self.dir}/observations/batch_id={batch_id}")
