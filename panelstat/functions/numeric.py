@@ -40,6 +40,13 @@ def round_half_even(x: Column, places: int) -> Column:
     return F.bround(x, places)
 
 
-def sum_or_null(x: Column) -> Column:
-    """SQL sum: skips NULLs and is NULL when nothing is summed."""
-    return F.sum(x)
+def dsum(x: Column | str) -> Column:
+    """Exact sum: skips NULLs, is NULL when nothing is summed, and adds as a
+    decimal so the result does not depend on the order rows arrive in (a
+    floating-point sum can land on either side of a rounding tie)."""
+    return F.sum(exact(x)).cast("double")
+
+
+def exact(x: Column | str) -> Column:
+    """A measure as a decimal for exact addition."""
+    return (F.col(x) if isinstance(x, str) else x).cast("decimal(38,9)")

@@ -1,10 +1,9 @@
 """Delivery checks: is each landed file complete, how is it encoded, which
 landing of a file is the current one.
 
-Every landed line is reduced to a few bytes (its number, a UTF-8 validity flag
-and, for line 1 only, the raw header) before it is shuffled, and the counts are
-combined map-side, so a very large or very hot landing costs one pass and no
-skewed task.
+Every landed line is reduced to a few bytes (its number and a UTF-8 validity
+flag) before it is shuffled, and the counts are combined map-side, so a very
+large or very hot landing costs one pass and no skewed task.
 """
 
 from __future__ import annotations
@@ -27,28 +26,36 @@ _BOM = bytes.fromhex("efbbbf")
 
 def line_summary(lines: DataFrame) -> DataFrame:
     """Per (export, delivery_id): line rows, distinct line numbers, range,
-    UTF-8 validity of every line and the raw bytes of line 1."""
+    UTF-8 validity of every line and the raw bytes of line 1.
+
+    The per-line step keeps only fixed-width values (ids, a count, a flag), so
+    it runs as a hash aggregation with map-side combining; the bytes of line 1
+    come from a separate pass over first lines only, deduplicated on the bytes
+    themselves (copies of a line are identical), again without a sort.
+    """
     per_line = (
-        lines.select(
-            "export", "delivery_id", "line_no",
-            F.expr("is_valid_utf8(cast(raw as string))").alias("valid"),
-            F.when(F.col("line_no") == 1, F.col("raw")).alias("first_raw"),
-        )
+        lines.select("export", "delivery_id", "line_no",
+                     F.expr("is_valid_utf8(cast(raw as string))").alias("valid"))
         .groupBy("export", "delivery_id", "line_no")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.bool_and("valid").alias("valid"),
-            F.any_value("first_raw", ignoreNulls=True).alias("first_raw"),
-        )
+        .agg(F.count(F.lit(1)).alias("copies"), F.bool_and("valid").alias("valid"))
     )
-    return per_line.groupBy("export", "delivery_id").agg(
+    summary = per_line.groupBy("export", "delivery_id").agg(
         F.count(F.lit(1)).alias("landed_lines"),
         F.sum("copies").alias("line_rows"),
         F.min("line_no").alias("min_line"),
         F.max("line_no").alias("max_line"),
         F.bool_and("valid").alias("all_valid"),
-        F.any_value("first_raw", ignoreNulls=True).alias("first_raw"),
     )
+    first_lines = (
+        lines.where(F.col("line_no") == 1)
+        .select("export", "delivery_id", "raw")
+        .distinct()
+        # One header per delivery even if its copies ever differed (small:
+        # one row per delivery).
+        .groupBy("export", "delivery_id")
+        .agg(F.min("raw").alias("first_raw"))
+    )
+    return summary.join(first_lines, ["export", "delivery_id"], "left")
 
 
 def _header_ok(export: F.Column, header: F.Column) -> F.Column:

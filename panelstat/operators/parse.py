@@ -3,8 +3,9 @@
 Columns are found by header name per landing, so files with reordered or extra
 columns parse alike. The per-landing lookup (column positions) is one small row
 per file; it is broadcast only when its size is proven small, otherwise joined
-by shuffle. Repeated copies of a line are removed with a shuffle keyed on
-(delivery, line), which spreads even a single huge file over all tasks.
+by shuffle. Repeated copies of a line are removed with a hash-partitioned
+distinct on (delivery, line, bytes), which spreads even a single huge file
+over all tasks.
 """
 
 from __future__ import annotations
@@ -66,7 +67,9 @@ def split_lines(lines: DataFrame, readable: DataFrame) -> DataFrame:
     """
     positions = broadcast_if_small(_positions(readable))
     wanted = lines.join(positions.select("delivery_id", "export"), ["delivery_id", "export"], "left_semi")
-    unique = wanted.where(F.col("line_no") > 1).dropDuplicates(["delivery_id", "line_no"]).drop("export")
+    # Copies of a line are identical, so a distinct over (delivery, line,
+    # bytes) removes them with a hash aggregation (no sort of all lines).
+    unique = wanted.where(F.col("line_no") > 1).select("delivery_id", "line_no", "raw").distinct()
     joined = unique.join(positions, "delivery_id")
     split = joined.withColumn(
         "cell_list",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstat.config import DOMESTIC, INTERNATIONAL, MONTH_NAMES, NATIONAL_TOTAL, Params
-from panelstat.functions.numeric import growth_pct, pct, round_half_up, safe_div
+from panelstat.functions.numeric import dsum, exact, growth_pct, pct, round_half_up, safe_div
 from panelstat.operators.panel import attach_national, global_rank, nights, with_calendar, year_in
 
 P = Params()
@@ -26,9 +26,9 @@ def market_share(hotel: DataFrame, intl: DataFrame, params: Params = P) -> DataF
     national spend. Regions need rows in both facts; the national row is 100."""
     y = params.year
     n = (nights(hotel).where(F.col("year") == y).groupBy("region", "year")
-         .agg(F.sum("nights").alias("nights")))
+         .agg(dsum("nights").alias("nights")))
     i = (with_calendar(intl).where(F.col("year") == y).groupBy("region", "year")
-         .agg(F.sum("tourists").alias("tourists"), F.sum("spend_meur").alias("spend")))
+         .agg(dsum("tourists").alias("tourists"), dsum("spend_meur").alias("spend")))
     n = attach_national(n, ["year"], {"nights": "nat_nights"})
     i = attach_national(i, ["year"], {"spend": "nat_spend"})
     both = n.join(i, ["region", "year"])
@@ -47,8 +47,8 @@ def seasonality(hotel: DataFrame, params: Params = P) -> DataFrame:
     n = nights(hotel).where(F.col("year") == params.year)
     peak = F.col("month").isin(list(params.peak_months))
     agg = n.groupBy("region").agg(
-        F.sum(F.when(peak, F.col("nights"))).alias("peak"),
-        F.sum("nights").alias("total"),
+        dsum(F.when(peak, F.col("nights"))).alias("peak"),
+        dsum("nights").alias("total"),
         F.max("nights").alias("hi"),
         F.min("nights").alias("lo"),
     )
@@ -61,7 +61,7 @@ def seasonality(hotel: DataFrame, params: Params = P) -> DataFrame:
 
 def _yearly_nights(hotel: DataFrame, years: tuple[int, int]) -> DataFrame:
     return (nights(hotel).where(year_in(F.col("year"), years))
-            .groupBy("region", "year").agg(F.sum("nights").alias("nights")))
+            .groupBy("region", "year").agg(dsum("nights").alias("nights")))
 
 
 def recovery_index(hotel: DataFrame, params: Params = P) -> DataFrame:
@@ -78,7 +78,7 @@ def volume_vs_value(intl: DataFrame, params: Params = P) -> DataFrame:
     """Tourists, spend and spend per tourist per region and chosen year."""
     agg = (with_calendar(intl).where(F.col("year").isin(list(params.volume_years)))
            .groupBy("region", "year")
-           .agg(F.sum("tourists").alias("t"), F.sum("spend_meur").alias("s")))
+           .agg(dsum("tourists").alias("t"), dsum("spend_meur").alias("s")))
     return agg.select(
         "region", "year",
         round_half_up(F.col("t") / 1e6, 2).alias("tourists_m"),
@@ -91,7 +91,7 @@ def guest_mix(hotel: DataFrame, params: Params = P) -> DataFrame:
     """Domestic versus international guests per region in one year."""
     rows = with_calendar(hotel).where((F.col("year") == params.year) & (F.col("market") != "All guests"))
     agg = rows.groupBy("region", "market").agg(
-        F.sum("overnight_stays").alias("n"), F.sum("travellers").alias("g")
+        dsum("overnight_stays").alias("n"), dsum("travellers").alias("g")
     )
     return agg.select(
         "region", "market",
@@ -126,8 +126,8 @@ def growth_by_month(hotel: DataFrame, params: Params = P) -> DataFrame:
     b, y = params.base_year, params.year
     n = nights(hotel).where(F.col("year").isin(b, y))
     agg = n.groupBy("region", "month").agg(
-        F.sum(F.when(F.col("year") == b, F.col("nights"))).alias("nb"),
-        F.sum(F.when(F.col("year") == y, F.col("nights"))).alias("ny"),
+        dsum(F.when(F.col("year") == b, F.col("nights"))).alias("nb"),
+        dsum(F.when(F.col("year") == y, F.col("nights"))).alias("ny"),
     )
     names = F.array(*[F.lit(m) for m in MONTH_NAMES])
     return agg.select(
@@ -144,10 +144,10 @@ def context_table(hotel: DataFrame, intl: DataFrame, params: Params = P) -> Data
     (millions), spend (billions) and share of national nights."""
     y = params.year
     n = (nights(hotel).where(F.col("year") == y).groupBy("region", "year")
-         .agg(F.sum("nights").alias("nights")))
+         .agg(dsum("nights").alias("nights")))
     n = attach_national(n, ["year"], {"nights": "nat"})
     i = (with_calendar(intl).where(F.col("year") == y).groupBy("region")
-         .agg(F.sum("tourists").alias("t"), F.sum("spend_meur").alias("s")))
+         .agg(dsum("tourists").alias("t"), dsum("spend_meur").alias("s")))
     both = n.drop("year").join(i, "region", "full")
     return both.select(
         "region",
@@ -161,8 +161,8 @@ def context_table(hotel: DataFrame, intl: DataFrame, params: Params = P) -> Data
 def seasonal_profile(hotel: DataFrame, params: Params = P) -> DataFrame:
     """Each month's percentage of the region's nights in one year."""
     n = nights(hotel).where(F.col("year") == params.year)
-    monthly = n.groupBy("region", "month").agg(F.sum("nights").alias("nights"))
-    total = F.sum("nights").over(Window.partitionBy("region"))
+    monthly = n.groupBy("region", "month").agg(dsum("nights").alias("nights"))
+    total = F.sum(exact("nights")).over(Window.partitionBy("region")).cast("double")
     return monthly.select("region", "month", pct(F.col("nights"), total).alias("share_pct"))
 
 
@@ -178,7 +178,7 @@ def base_year_index(hotel: DataFrame, params: Params = P) -> DataFrame:
     """Yearly nights per region with the base year = 100; NULL without a base."""
     yearly = _yearly_nights(hotel, params.recovery_years)
     base = (nights(hotel).where(F.col("year") == params.base_year).groupBy("region")
-            .agg(F.sum("nights").alias("base")))
+            .agg(dsum("nights").alias("base")))
     return yearly.join(base, "region", "left").select(
         "region", "year", "nights",
         round_half_up(pct(F.col("nights"), F.col("base")), 1).alias("index"),
@@ -204,7 +204,7 @@ def peak_vs_rest_growth(hotel: DataFrame, params: Params = P) -> DataFrame:
 
     def s(year: int, is_peak: bool):
         cond = (F.col("year") == year) & (peak if is_peak else ~peak)
-        return F.sum(F.when(cond, F.col("nights")))
+        return dsum(F.when(cond, F.col("nights")))
 
     agg = n.groupBy("region").agg(
         s(y, True).alias("py"), s(b, True).alias("pb"), s(y, False).alias("ry"), s(b, False).alias("rb")
@@ -221,12 +221,12 @@ def value_volume_index(intl: DataFrame, params: Params = P) -> DataFrame:
     to the base year (unrounded)."""
     yearly = (with_calendar(intl).where(year_in(F.col("year"), params.value_index_years))
               .groupBy("region", "year")
-              .agg(F.sum("tourists").alias("tourists"), F.sum("spend_meur").alias("spend_meur")))
+              .agg(dsum("tourists").alias("tourists"), dsum("spend_meur").alias("spend_meur")))
     yearly = yearly.withColumn(
         "spend_per_tourist_eur", safe_div(F.col("spend_meur") * 1e6, F.col("tourists"))
     )
     base_rows = (with_calendar(intl).where(F.col("year") == params.base_year).groupBy("region")
-                 .agg(F.sum("tourists").alias("bt"), F.sum("spend_meur").alias("bs")))
+                 .agg(dsum("tourists").alias("bt"), dsum("spend_meur").alias("bs")))
     base_rows = base_rows.withColumn("bspt", safe_div(F.col("bs") * 1e6, F.col("bt")))
     out = yearly.join(base_rows, "region", "left")
     return out.select(
@@ -245,7 +245,7 @@ def origin_mix(hotel: DataFrame, params: Params = P) -> DataFrame:
     )
 
     def s(market: str, col: str):
-        return F.sum(F.when(F.col("market") == market, F.col(col)))
+        return dsum(F.when(F.col("market") == market, F.col(col)))
 
     agg = rows.groupBy("region").agg(
         s(INTERNATIONAL, "overnight_stays").alias("ni"), s(DOMESTIC, "overnight_stays").alias("nd"),
@@ -290,7 +290,7 @@ def kpi_summary(hotel: DataFrame, intl: DataFrame, params: Params = P) -> DataFr
         c = (F.col("year") == year) & market
         if cond is not None:
             c = c & cond
-        return F.sum(F.when(c, F.col("overnight_stays")))
+        return dsum(F.when(c, F.col("overnight_stays")))
 
     hagg = h.groupBy("region").agg(
         hs(y).alias("nights"), hs(b).alias("nights_b"), hs(y, peak).alias("peak"),
@@ -303,7 +303,7 @@ def kpi_summary(hotel: DataFrame, intl: DataFrame, params: Params = P) -> DataFr
     i = with_calendar(intl).where(F.col("year").isin(b, y))
 
     def isum(year: int, col: str):
-        return F.sum(F.when(F.col("year") == year, F.col(col)))
+        return dsum(F.when(F.col("year") == year, F.col(col)))
 
     iagg = i.groupBy("region").agg(
         isum(y, "tourists").alias("tourists"), isum(b, "tourists").alias("tourists_b"),
@@ -357,7 +357,7 @@ def yearly_intl(intl: DataFrame) -> DataFrame:
     """Serving table: yearly tourists and spend per region with the number of
     monthly rows behind each."""
     return with_calendar(intl).groupBy("region", "year").agg(
-        F.sum("tourists").alias("tourists"), F.sum("spend_meur").alias("spend_meur"),
+        dsum("tourists").alias("tourists"), dsum("spend_meur").alias("spend_meur"),
         F.count(F.lit(1)).alias("months"),
     )
 

@@ -331,34 +331,34 @@ FULL JOIN conform_international i ON i.region = h.region AND i.date = h.date"""
 
 QUERIES["market_share"] = f"""
 SELECT n.region, {_r("n.s / 1e6", 1)} AS hotel_nights_m,
-       {_r(_div("100 * n.s", "(SELECT sum(nights) FROM nights WHERE year = 2025 AND region = 'National total')"), 1)} AS share_nights_pct,
+       {_r(_div("100 * n.s", "(SELECT CAST(sum(CAST(nights AS DECIMAL(38, 9))) AS DOUBLE) FROM nights WHERE year = 2025 AND region = 'National total')"), 1)} AS share_nights_pct,
        {_r("i.t / 1e6", 1)} AS intl_tourists_m,
-       {_r(_div("100 * i.sp", "(SELECT sum(spend_meur) FROM intl WHERE year = 2025 AND region = 'National total')"), 1)} AS share_spend_pct
-FROM (SELECT region, sum(nights) AS s FROM nights WHERE year = 2025 GROUP BY region) n
-JOIN (SELECT region, sum(tourists) AS t, sum(spend_meur) AS sp FROM intl WHERE year = 2025 GROUP BY region) i
+       {_r(_div("100 * i.sp", "(SELECT CAST(sum(CAST(spend_meur AS DECIMAL(38, 9))) AS DOUBLE) FROM intl WHERE year = 2025 AND region = 'National total')"), 1)} AS share_spend_pct
+FROM (SELECT region, CAST(sum(CAST(nights AS DECIMAL(38, 9))) AS DOUBLE) AS s FROM nights WHERE year = 2025 GROUP BY region) n
+JOIN (SELECT region, CAST(sum(CAST(tourists AS DECIMAL(38, 9))) AS DOUBLE) AS t, CAST(sum(CAST(spend_meur AS DECIMAL(38, 9))) AS DOUBLE) AS sp FROM intl WHERE year = 2025 GROUP BY region) i
   ON i.region = n.region
 ORDER BY hotel_nights_m DESC NULLS LAST, region"""
 
 QUERIES["seasonality"] = f"""
 SELECT region,
-       {_r(_div("100 * sum(CASE WHEN month BETWEEN 6 AND 9 THEN nights END)", "sum(nights)"), 1)} AS peak_share_pct,
+       {_r(_div("100 * CAST(sum(CAST(CASE WHEN month BETWEEN 6 AND 9 THEN nights END AS DECIMAL(38, 9))) AS DOUBLE)", "CAST(sum(CAST(nights AS DECIMAL(38, 9))) AS DOUBLE)"), 1)} AS peak_share_pct,
        {_r(_div("max(nights)", "min(nights)"), 1)} AS peak_to_trough_ratio
 FROM nights WHERE year = 2025 GROUP BY region
 ORDER BY peak_share_pct DESC NULLS LAST, region"""
 
 QUERIES["recovery_index"] = f"""
 SELECT region, year, {_r(_div("100 * s", "first_value(s) OVER (PARTITION BY region ORDER BY year)"), 1)} AS nights_index_2019
-FROM (SELECT region, year, sum(nights) AS s FROM nights WHERE year BETWEEN 2019 AND 2025 GROUP BY region, year)
+FROM (SELECT region, year, CAST(sum(CAST(nights AS DECIMAL(38, 9))) AS DOUBLE) AS s FROM nights WHERE year BETWEEN 2019 AND 2025 GROUP BY region, year)
 ORDER BY region, year"""
 
 QUERIES["volume_vs_value"] = f"""
-SELECT region, year, {_r("sum(tourists) / 1e6", 2)} AS tourists_m, {_r("sum(spend_meur)", 0)} AS spend_meur,
-       {_r(_div("1e6 * sum(spend_meur)", "sum(tourists)"), 0)} AS spend_per_tourist_eur
+SELECT region, year, {_r("CAST(sum(CAST(tourists AS DECIMAL(38, 9))) AS DOUBLE) / 1e6", 2)} AS tourists_m, {_r("CAST(sum(CAST(spend_meur AS DECIMAL(38, 9))) AS DOUBLE)", 0)} AS spend_meur,
+       {_r(_div("1e6 * CAST(sum(CAST(spend_meur AS DECIMAL(38, 9))) AS DOUBLE)", "CAST(sum(CAST(tourists AS DECIMAL(38, 9))) AS DOUBLE)"), 0)} AS spend_per_tourist_eur
 FROM intl WHERE year IN (2019, 2023, 2024, 2025) GROUP BY region, year"""
 
 QUERIES["guest_mix"] = f"""
-SELECT region, market, {_r("sum(overnight_stays) / 1e6", 1)} AS nights_m,
-       {_r(_div("sum(overnight_stays)", "sum(travellers)"), 2)} AS avg_nights_per_guest
+SELECT region, market, {_r("CAST(sum(CAST(overnight_stays AS DECIMAL(38, 9))) AS DOUBLE) / 1e6", 1)} AS nights_m,
+       {_r(_div("CAST(sum(CAST(overnight_stays AS DECIMAL(38, 9))) AS DOUBLE)", "CAST(sum(CAST(travellers AS DECIMAL(38, 9))) AS DOUBLE)"), 2)} AS avg_nights_per_guest
 FROM conform_hotel WHERE year(date) = 2025 AND market <> 'All guests'
 GROUP BY region, market ORDER BY region, market"""
 
@@ -371,21 +371,21 @@ WHERE date > latest - INTERVAL 6 MONTH"""
 
 QUERIES["growth_by_month"] = f"""
 SELECT region, month, strftime(make_date(2000, month, 1), '%b') AS month_name,
-       sum(CASE WHEN year = 2019 THEN nights END) AS nights_2019,
-       sum(CASE WHEN year = 2025 THEN nights END) AS nights_2025,
-       {_r("100 * (" + _div("sum(CASE WHEN year = 2025 THEN nights END)", "sum(CASE WHEN year = 2019 THEN nights END)") + " - 1)", 1)} AS growth_pct
+       CAST(sum(CAST(CASE WHEN year = 2019 THEN nights END AS DECIMAL(38, 9))) AS DOUBLE) AS nights_2019,
+       CAST(sum(CAST(CASE WHEN year = 2025 THEN nights END AS DECIMAL(38, 9))) AS DOUBLE) AS nights_2025,
+       {_r("100 * (" + _div("CAST(sum(CAST(CASE WHEN year = 2025 THEN nights END AS DECIMAL(38, 9))) AS DOUBLE)", "CAST(sum(CAST(CASE WHEN year = 2019 THEN nights END AS DECIMAL(38, 9))) AS DOUBLE)") + " - 1)", 1)} AS growth_pct
 FROM nights WHERE year IN (2019, 2025) GROUP BY region, month ORDER BY region, month"""
 
 QUERIES["context_table"] = f"""
 SELECT coalesce(n.region, i.region) AS region, {_r("n.s / 1e6", 1)} AS hotel_nights_m,
        {_r("i.t / 1e6", 1)} AS intl_tourists_m, {_r("i.sp / 1e3", 1)} AS intl_spend_bn_eur,
-       {_r(_div("100 * n.s", "(SELECT sum(nights) FROM nights WHERE year = 2025 AND region = 'National total')"), 1)} AS share_of_national_nights_pct
-FROM (SELECT region, sum(nights) AS s FROM nights WHERE year = 2025 GROUP BY region) n
-FULL JOIN (SELECT region, sum(tourists) AS t, sum(spend_meur) AS sp FROM intl WHERE year = 2025 GROUP BY region) i
+       {_r(_div("100 * n.s", "(SELECT CAST(sum(CAST(nights AS DECIMAL(38, 9))) AS DOUBLE) FROM nights WHERE year = 2025 AND region = 'National total')"), 1)} AS share_of_national_nights_pct
+FROM (SELECT region, CAST(sum(CAST(nights AS DECIMAL(38, 9))) AS DOUBLE) AS s FROM nights WHERE year = 2025 GROUP BY region) n
+FULL JOIN (SELECT region, CAST(sum(CAST(tourists AS DECIMAL(38, 9))) AS DOUBLE) AS t, CAST(sum(CAST(spend_meur AS DECIMAL(38, 9))) AS DOUBLE) AS sp FROM intl WHERE year = 2025 GROUP BY region) i
   ON i.region = n.region"""
 
-_PROFILE = f"""(SELECT region, month, {_div("100 * s", "sum(s) OVER (PARTITION BY region)")} AS share_pct
-FROM (SELECT region, month, sum(nights) AS s FROM nights WHERE year = 2025 GROUP BY region, month))"""
+_PROFILE = f"""(SELECT region, month, {_div("100 * s", "CAST(sum(CAST(s AS DECIMAL(38, 9))) OVER (PARTITION BY region) AS DOUBLE)")} AS share_pct
+FROM (SELECT region, month, CAST(sum(CAST(nights AS DECIMAL(38, 9))) AS DOUBLE) AS s FROM nights WHERE year = 2025 GROUP BY region, month))"""
 
 QUERIES["seasonal_profile"] = f"SELECT * FROM {_PROFILE}"
 
@@ -394,8 +394,8 @@ QUERIES["seasonal_profile_wide"] = "SELECT region, " + ", ".join(
 ) + f" FROM {_PROFILE} GROUP BY region"
 
 _BASE_INDEX = f"""(SELECT y.region, y.year, y.s AS nights, {_r(_div("100 * y.s", "b.s"), 1)} AS "index"
-FROM (SELECT region, year, sum(nights) AS s FROM nights WHERE year BETWEEN 2019 AND 2025 GROUP BY region, year) y
-LEFT JOIN (SELECT region, sum(nights) AS s FROM nights WHERE year = 2019 GROUP BY region) b ON b.region = y.region)"""
+FROM (SELECT region, year, CAST(sum(CAST(nights AS DECIMAL(38, 9))) AS DOUBLE) AS s FROM nights WHERE year BETWEEN 2019 AND 2025 GROUP BY region, year) y
+LEFT JOIN (SELECT region, CAST(sum(CAST(nights AS DECIMAL(38, 9))) AS DOUBLE) AS s FROM nights WHERE year = 2019 GROUP BY region) b ON b.region = y.region)"""
 
 QUERIES["base_year_index"] = f"SELECT * FROM {_BASE_INDEX}"
 
@@ -407,7 +407,8 @@ FROM {_BASE_INDEX} GROUP BY region ORDER BY index_2025 DESC NULLS LAST, region""
 
 
 def _sum_if(cond: str, col: str = "nights") -> str:
-    return f"sum(CASE WHEN {cond} THEN {col} END)"
+    """Exact conditional sum (decimal), as the analyses compute it."""
+    return f"CAST(sum(CAST(CASE WHEN {cond} THEN {col} END AS DECIMAL(38, 9))) AS DOUBLE)"
 
 
 QUERIES["peak_vs_rest_growth"] = f"""
@@ -417,10 +418,10 @@ SELECT region,
 FROM nights WHERE year IN (2019, 2025) GROUP BY region"""
 
 QUERIES["value_volume_index"] = f"""
-WITH y AS (SELECT region, year, sum(tourists) AS tourists, sum(spend_meur) AS spend_meur,
-                  {_div("1e6 * sum(spend_meur)", "sum(tourists)")} AS spt
+WITH y AS (SELECT region, year, CAST(sum(CAST(tourists AS DECIMAL(38, 9))) AS DOUBLE) AS tourists, CAST(sum(CAST(spend_meur AS DECIMAL(38, 9))) AS DOUBLE) AS spend_meur,
+                  {_div("1e6 * CAST(sum(CAST(spend_meur AS DECIMAL(38, 9))) AS DOUBLE)", "CAST(sum(CAST(tourists AS DECIMAL(38, 9))) AS DOUBLE)")} AS spt
            FROM intl WHERE year BETWEEN 2016 AND 2025 GROUP BY region, year),
-     b AS (SELECT region, sum(tourists) AS bt, sum(spend_meur) AS bs, {_div("1e6 * sum(spend_meur)", "sum(tourists)")} AS bspt
+     b AS (SELECT region, CAST(sum(CAST(tourists AS DECIMAL(38, 9))) AS DOUBLE) AS bt, CAST(sum(CAST(spend_meur AS DECIMAL(38, 9))) AS DOUBLE) AS bs, {_div("1e6 * CAST(sum(CAST(spend_meur AS DECIMAL(38, 9))) AS DOUBLE)", "CAST(sum(CAST(tourists AS DECIMAL(38, 9))) AS DOUBLE)")} AS bspt
            FROM intl WHERE year = 2019 GROUP BY region)
 SELECT y.region, y.year, y.tourists, y.spend_meur, y.spt AS spend_per_tourist_eur,
        {_div("100 * y.tourists", "b.bt")} AS tourists_index, {_div("100 * y.spend_meur", "b.bs")} AS spend_index,
@@ -444,7 +445,7 @@ SELECT region, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER)
 FROM conform_hotel WHERE date >= DATE '2015-01-01' GROUP BY ALL"""
 
 QUERIES["yearly_intl"] = """
-SELECT region, year, sum(tourists) AS tourists, sum(spend_meur) AS spend_meur, count(*) AS months
+SELECT region, year, CAST(sum(CAST(tourists AS DECIMAL(38, 9))) AS DOUBLE) AS tourists, CAST(sum(CAST(spend_meur AS DECIMAL(38, 9))) AS DOUBLE) AS spend_meur, count(*) AS months
 FROM intl GROUP BY region, year"""
 
 _KPI = f"""(
