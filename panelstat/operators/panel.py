@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstat.config import ALL_GUESTS, NATIONAL_TOTAL
-from panelstat.session import BROADCAST_MAX_ROWS
+from panelstat.session import is_small
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
@@ -50,9 +50,15 @@ def year_in(col: Column, years: tuple[int, int]) -> Column:
 
 
 def global_rank(df: DataFrame, orders: list[Column], key_col: str, spark: SparkSession) -> DataFrame:
-    """Number rows 1..n in the given total order without a single-task sort
-    for large inputs (see :func:`panelstat.operators.star.sequential_keys`)."""
-    if df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+    """Number rows 1..n in the given total order.
+
+    A proven-small input is ranked by one window. A large input is range
+    partitioned and sorted in parallel, checkpointed so its partitioning is
+    fixed, and each row's rank is its partition's offset (a running count
+    over the partitions, one row each) plus its position in the partition:
+    no single task ever sorts the whole input.
+    """
+    if is_small(df):
         return df.withColumn(key_col, F.row_number().over(Window.orderBy(*orders)).cast("int"))
     ranged = df.repartitionByRange(*orders).sortWithinPartitions(*orders).checkpoint()
     ids = ranged.withColumn("_mid", F.monotonically_increasing_id())

@@ -32,16 +32,26 @@ def apply_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_max_rows(spark: SparkSession) -> int:
+    """Row bound for broadcasting a join side; the session setting
+    ``panelstat.broadcastMaxRows`` overrides the default."""
+    return int(spark.conf.get("panelstat.broadcastMaxRows", str(BROADCAST_MAX_ROWS)))
+
+
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most the bound's rows; reads at most one row more."""
+    bound = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
+    return df.limit(bound + 1).count() <= bound
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven to be small.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap however
     large the input is. A larger side is returned unmarked and is joined by
     shuffle, where adaptive execution still splits skewed partitions.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def work_dir(spark: SparkSession) -> str:
