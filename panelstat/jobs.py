@@ -48,6 +48,11 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return landings.validation_report(_wh(spark, data_dir).landings())
 
 
+def quarantined_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landings no later job reads (incomplete or with a bad header), with why."""
+    return _wh(spark, data_dir).table("quarantined_landings")
+
+
 def current_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current landing of every source file."""
     return _wh(spark, data_dir).current_files()

@@ -3,11 +3,12 @@
 Each stage writes its output and the next stage reads the written table, so a
 lost executor costs at most one stage and no long lineage is recomputed:
 
-1. ``landings``: the validation report of every delivery (small).
+1. ``landings``: the validation report of every delivery (small), and
+   ``quarantined_landings``: the landings no later stage reads, with why.
 2. ``current_files``: the current landing of every source file (small).
 3. ``parsed``: one row per data line of a readable landing of any layout,
    well formed or not (the cell count is kept to quarantine the rest),
-   partitioned by layout.
+   partitioned by layout; ``quarantined_lines`` lists the malformed ones.
 4. ``conform_hotel`` / ``conform_international``: the facts with natural keys.
 5. The star schema: ``dim_date``, ``dim_region``, ``dim_market``,
    ``fact_hotel``, ``fact_international`` (also as comma-separated text).
@@ -95,10 +96,13 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params =
     sinks.write_table(landings.validate_landings(landing), f"{v}/landings")
     validated = wh.landings()
     sinks.write_table(landings.current_per_file(validated), f"{v}/current_files")
+    sinks.write_table(landings.quarantined_landings(validated), f"{v}/quarantined_landings")
     readable = landings.readable_landings(validated)
 
     split = parse.split_lines(landing.all_lines(), readable)
     sinks.write_table(parse.parse_cells(split), f"{v}/parsed", partition_by=["export"])
+    bad_lines = wh.table("parsed").where(~F.col("well_formed")).select(*parse.QUARANTINE_COLUMNS)
+    sinks.write_table(bad_lines, f"{v}/quarantined_lines")
 
     hotel = conform.conform_hotel(wh.observations("hotel"), landing.region_map)
     sinks.write_table(hotel, f"{v}/conform_hotel")
@@ -168,3 +172,27 @@ def warehouse_for(spark: SparkSession, landing_dir: str, params: Params = Params
         _BUILT[key] = wh.path
         return wh
     return Warehouse(spark, path)
+
+
+STAR_SCHEMAS = {
+    "dim_date": "date date, date_key int, year int, month int, quarter int, month_name string, "
+                "season string, is_covid_period boolean",
+    "dim_region": "region_key int, region string, is_island boolean",
+    "dim_market": "market_key int, market string",
+    "fact_hotel": "date_key int, region_key int, market_key int, travellers double, overnight_stays double",
+    "fact_international": "date_key int, region_key int, tourists double, spend_meur double, "
+                          "spend_per_tourist_eur double, spend_per_day_eur double, avg_stay_days double",
+}
+
+
+def load_star(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The five star tables of the newest committed version in ``out_dir``,
+    read from Parquet or from their comma-separated copies with declared
+    schemas (no inference)."""
+    version = sinks.latest_version(spark, out_dir)
+    if version is None:
+        raise FileNotFoundError(f"no committed star schema in {out_dir}")
+    if fmt == "csv":
+        return {name: spark.read.schema(STAR_SCHEMAS[name]).option("header", True).csv(f"{version}/csv/{name}")
+                for name in STAR_TABLES}
+    return {name: spark.read.schema(STAR_SCHEMAS[name]).parquet(f"{version}/{name}") for name in STAR_TABLES}

@@ -241,6 +241,11 @@ QUERIES["validate_deliveries"] = """
 SELECT delivery_id, source_file, export, landed_lines, repeated_lines, complete, encoding, header_ok, is_current
 FROM validated"""
 
+QUERIES["quarantined_landings"] = """
+SELECT delivery_id, source_file, export,
+       CASE WHEN NOT complete THEN 'incomplete' ELSE 'bad_header' END AS reason
+FROM validated WHERE NOT complete OR NOT header_ok"""
+
 QUERIES["current_deliveries"] = """
 SELECT source_file, arg_max(export, (received_at, delivery_id)) AS export, count(*) AS landings,
        max(CASE WHEN is_current THEN delivery_id END) AS delivery_id,

@@ -105,10 +105,10 @@ class LandingState:
         return current.select(*star.FACT_HOTEL_COLUMNS)
 
     def dim_date(self) -> DataFrame:
-        """Calendar rows of the months the current hotel fact has."""
-        keys = self.fact_hotel().select("date_key").distinct()
-        dates = keys.select(F.to_date(F.concat(F.col("date_key").cast("string"), F.lit("01")), "yyyyMMdd").alias("date"))
-        return star.build_dim_date(dates, dates.limit(0))
+        """Calendar rows of every month the hotel fact has received; each
+        batch adds the months its new cells bring."""
+        months = self._read("dim_date", "date date, batch_id bigint").select("date").distinct()
+        return star.build_dim_date(months, months.limit(0))
 
     # One micro-batch
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -187,6 +187,9 @@ class LandingState:
             F.lit(None).cast("double").alias("overnight_stays"), F.lit(True).alias("deleted"))
         fresh.unionByName(gone).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{self.dir}/fact_hotel/batch_id={batch_id}")
+        # Keep the calendar in step with the months the new cells bring.
+        hotel.select("date").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode(
+            "overwrite").parquet(f"{self.dir}/dim_date/batch_id={batch_id}")
 
 
 _MANIFEST_SCHEMA = ("delivery_id bigint, source_file string, export string, received_at timestamp_ntz, "

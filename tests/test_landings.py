@@ -78,3 +78,17 @@ def test_international_merges_both_total_labels(wh):
         ("2024-07-01", "National total"): (10000.0, 25.5),
         ("2024-07-01", "Alfa"): (1000.0, None),
     }
+
+
+def test_star_reads_back_from_csv(spark, wh):
+    from panelstat.plans.warehouse import load_star
+
+    out = wh.path.rsplit("/", 1)[0]
+    parquet, csv = load_star(spark, out), load_star(spark, out, fmt="csv")
+    for name in parquet:
+        assert sorted(map(tuple, parquet[name].collect())) == sorted(map(tuple, csv[name].collect())), name
+
+
+def test_quarantine_lists_bad_landings(wh):
+    rows = {(r.source_file, r.reason) for r in wh.table("quarantined_landings").collect()}
+    assert rows == {("hotel_a.csv", "incomplete"), ("hotel_c.csv", "bad_header")}

@@ -45,3 +45,16 @@ def test_stream_resumes_and_matches_batch(spark):
     assert diff_rows(_rows(state.fact_hotel()), _rows(wh.table("fact_hotel"))) == []
     current = {r.delivery_id for r in state.validation().collect() if r.is_current}
     assert current == {a2, other}
+
+
+def test_stream_calendar_follows_the_fact(spark):
+    b = LandingBuilder()
+    b.land("h.csv", "hotel", [HOTEL_HEADER, "01 Alfa;;Pernoctaciones;;2024M07;1",
+                              "01 Alfa;;Pernoctaciones;;2024M09;2"], ts(1))
+    base = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    write_parts(b, base, "1", {1000}, {1000})
+    spark.createDataFrame(b.region_map, "label string, region string, is_island boolean").write.parquet(
+        f"{base}/region_map.parquet")
+    run = new_run_dir(spark, "test-stream-calendar")
+    state = run_landing_stream(spark, base, f"{run}/state", f"{run}/checkpoint")
+    assert sorted(r.date_key for r in state.dim_date().collect()) == [202407, 202409]
