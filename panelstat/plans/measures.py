@@ -65,7 +65,10 @@ def evaluate(hotel_view: DataFrame, intl_view: DataFrame, grain: list[str],
     hgrain = [g for g in grain if g != "market"]
 
     cells = _apply(hv, filters).select(*grain).distinct()
-    out = cells
+    # A date pins its calendar year: year-level comparisons at date grain
+    # use the date's year.
+    pinned_year = "date" in grain and "year" not in grain
+    out = cells.withColumn("year", F.year("date").cast("int")) if pinned_year else cells
     base = _agg(hv, hgrain, non_market, {
         "hotel_nights": nights_all,
         "hotel_guests": F.sum(F.when(all_g, F.col("travellers"))),
@@ -80,7 +83,11 @@ def evaluate(hotel_view: DataFrame, intl_view: DataFrame, grain: list[str],
     bf = {k: v for k, v in non_market.items() if k not in ("year", "date")}
     bf["year"] = [params.base_year]
     based = _agg(hv, bgrain, bf, {"nights_base": nights_all})
-    out = out.join(based, bgrain, "left") if bgrain else out.crossJoin(F.broadcast(based))
+    if "date" in hgrain:
+        # A date filter pins the year, so the base year has no rows in context.
+        out = out.withColumn("nights_base", F.lit(None).cast("double"))
+    else:
+        out = out.join(based, bgrain, "left") if bgrain else out.crossJoin(F.broadcast(based))
     out = out.withColumn("growth_vs_base", safe_div(F.col("hotel_nights"), F.col("nights_base")) - 1)
 
     # Prior year by calendar: each month in context against the month 12 earlier.
@@ -102,7 +109,7 @@ def evaluate(hotel_view: DataFrame, intl_view: DataFrame, grain: list[str],
     pf = {k: v for k, v in non_market.items() if k != "season"}
     pf["season"] = [SEASON_PEAK]
     peak = _agg(hv, hgrain, pf, {"peak_nights": nights_all})
-    ygrain = [g for g in hgrain if g not in _MONTH_COLS]
+    ygrain = [g for g in hgrain if g not in _MONTH_COLS] + (["year"] if pinned_year else [])
     yf = {k: v for k, v in non_market.items() if k not in _MONTH_COLS}
     year_n = _agg(hv, ygrain, yf, {"year_nights": nights_all})
     out = out.join(peak, hgrain, "left") if hgrain else out.crossJoin(F.broadcast(peak))
