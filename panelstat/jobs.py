@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from panelstat.config import Params
-from panelstat.operators import landings, parse
+from panelstat.operators import conform, landings, parse
 from panelstat.plans import analyses, forecast, measures, quality, serving
 from panelstat.plans.warehouse import Warehouse, _BUILT, fingerprint, ingest, warehouse_for
 from panelstat.session import new_run_dir, work_dir
@@ -98,12 +98,12 @@ def rejected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotel fact at month x published region x guest market."""
-    return _hotel(spark, data_dir)
+    return _hotel(spark, data_dir).select(*conform.HOTEL_FACT_COLUMNS)
 
 
 def conform_international(spark: SparkSession, data_dir: str) -> DataFrame:
     """International fact at month x published region."""
-    return _intl(spark, data_dir)
+    return _intl(spark, data_dir).select(*conform.INTL_FACT_COLUMNS)
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

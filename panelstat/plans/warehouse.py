@@ -9,7 +9,8 @@ lost executor costs at most one stage and no long lineage is recomputed:
 3. ``parsed``: one row per data line of a readable landing of any layout,
    well formed or not (the cell count is kept to quarantine the rest),
    partitioned by layout; ``quarantined_lines`` lists the malformed ones.
-4. ``conform_hotel`` / ``conform_international``: the facts with natural keys.
+4. ``conform_hotel`` / ``conform_international``: the facts with natural keys,
+   partitioned by year.
 5. The star schema: ``dim_date``, ``dim_region``, ``dim_market``,
    ``fact_hotel``, ``fact_international`` (also as comma-separated text).
 6. ``rejected``: every data line that reaches no fact, with its reason.
@@ -65,7 +66,7 @@ class Warehouse:
     def quarantined_lines(self, export: str) -> DataFrame:
         return parse.quarantined_lines(self.parsed(export), export)
 
-    # Facts with natural keys
+    # Facts with natural keys, plus their ``year`` partition column
     def conform_hotel(self) -> DataFrame:
         return self.table("conform_hotel")
 
@@ -85,6 +86,10 @@ class Warehouse:
         return sinks.committed_counts(self.spark, self.path)
 
 
+def _with_year(df: DataFrame) -> DataFrame:
+    return df.withColumn("year", F.year("date").cast("int")).sortWithinPartitions("year", "region", "date")
+
+
 def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params = Params()) -> Warehouse:
     """Run the whole ingest over ``landing_dir`` and publish a new version in
     ``out_dir``; returns the committed version."""
@@ -104,12 +109,14 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params =
     bad_lines = wh.table("parsed").where(~F.col("well_formed")).select(*parse.QUARANTINE_COLUMNS)
     sinks.write_table(bad_lines, f"{v}/quarantined_lines")
 
+    # The conformed facts are partitioned by year: reports filter on years,
+    # and a year filter then reads only those folders.
     hotel = conform.conform_hotel(wh.observations("hotel"), landing.region_map)
-    sinks.write_table(hotel, f"{v}/conform_hotel")
+    sinks.write_table(_with_year(hotel), f"{v}/conform_hotel", partition_by=["year"])
     intl = conform.conform_international(
         wh.observations("arrivals"), wh.observations("spend"), landing.region_map
     )
-    sinks.write_table(intl, f"{v}/conform_international")
+    sinks.write_table(_with_year(intl), f"{v}/conform_international", partition_by=["year"])
     hotel, intl = wh.conform_hotel(), wh.conform_international()
 
     sinks.write_table(star.build_dim_date(hotel, intl, params), f"{v}/dim_date")
