@@ -87,7 +87,11 @@ class Warehouse:
 
 
 def _with_year(df: DataFrame) -> DataFrame:
-    return df.withColumn("year", F.year("date").cast("int")).sortWithinPartitions("year", "region", "date")
+    """Add the ``year`` partition column and cluster rows by (year, region):
+    each task writes a contiguous slice, so a year folder gets few files,
+    while a large year is still spread over many tasks."""
+    with_year = df.withColumn("year", F.year("date").cast("int"))
+    return with_year.repartitionByRange("year", "region").sortWithinPartitions("year", "region", "date")
 
 
 def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params = Params()) -> Warehouse:
