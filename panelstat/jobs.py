@@ -17,7 +17,7 @@ from panelstat.config import Params
 from panelstat.operators import conform, landings, parse
 from panelstat.plans import analyses, forecast, measures, quality, serving
 from panelstat.plans.warehouse import Warehouse, _BUILT, fingerprint, ingest, warehouse_for
-from panelstat.session import new_run_dir, work_dir
+from panelstat.session import work_dir
 from panelstat.sources import sinks
 from panelstat.streaming.landing_stream import LandingState, run_landing_stream
 
@@ -119,7 +119,7 @@ def build_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish the star schema; returns each table's row count."""
     key = (data_dir.rstrip("/"), fingerprint(spark, data_dir))
-    wh = ingest(spark, data_dir, _scratch(spark, data_dir, "warehouse"), P)
+    wh = ingest(spark, data_dir, _scratch(spark, data_dir, "warehouse"), P, inputs=key[1])
     _BUILT[key] = wh.path
     return wh.star_counts()
 
@@ -370,7 +370,9 @@ def _stream_state(spark: SparkSession, data_dir: str) -> LandingState:
     key = (data_dir.rstrip("/"), fingerprint(spark, data_dir))
     state = _STREAMS.get(key)
     if state is None:
-        run = new_run_dir(spark, "stream")
+        # One stream per landing zone state; a later session resumes it from
+        # its checkpoint and finds nothing new to process.
+        run = _scratch(spark, data_dir + "|" + key[1], "stream")
         state = run_landing_stream(spark, data_dir, f"{run}/state", f"{run}/checkpoint")
         _STREAMS[key] = state
     return state

@@ -94,9 +94,11 @@ def _with_year(df: DataFrame) -> DataFrame:
     return with_year.repartitionByRange("year", "region").sortWithinPartitions("year", "region", "date")
 
 
-def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params = Params()) -> Warehouse:
+def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params = Params(),
+           inputs: str | None = None) -> Warehouse:
     """Run the whole ingest over ``landing_dir`` and publish a new version in
-    ``out_dir``; returns the committed version."""
+    ``out_dir``; returns the committed version. ``inputs`` (a signature of the
+    landing zone) is recorded with the commit."""
     apply_conf(spark)
     landing = read_landing(spark, landing_dir)
     v = sinks.new_version(out_dir)
@@ -142,7 +144,7 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params =
     sinks.write_table(parse.rejected_lines(parsed, landing.region_map), f"{v}/rejected")
 
     counts = {name: wh.table(name).count() for name in STAR_TABLES}
-    sinks.commit(spark, v, counts)
+    sinks.commit(spark, v, counts, inputs)
     return wh
 
 
@@ -179,9 +181,15 @@ def warehouse_for(spark: SparkSession, landing_dir: str, params: Params = Params
     path = _BUILT.get(key)
     if path is None:
         digest = hashlib.sha1(key[0].encode()).hexdigest()[:12]
-        wh = ingest(spark, landing_dir, f"{work_dir(spark)}/warehouse/{digest}", params)
-        _BUILT[key] = wh.path
-        return wh
+        out = f"{work_dir(spark)}/warehouse/{digest}"
+        # A version committed earlier (possibly by another session) from the
+        # same inputs is reused rather than rebuilt.
+        latest = sinks.latest_version(spark, out)
+        if latest is not None and sinks.committed_inputs(spark, latest) == key[1]:
+            path = latest
+        else:
+            path = ingest(spark, landing_dir, out, params, inputs=key[1]).path
+        _BUILT[key] = path
     return Warehouse(spark, path)
 
 

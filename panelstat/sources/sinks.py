@@ -35,10 +35,11 @@ def new_version(out_dir: str) -> str:
     return f"{out_dir.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def commit(spark: SparkSession, version_dir: str, tables: dict[str, int]) -> None:
-    """Mark a version complete, recording each table's row count."""
-    rows = [(name, int(count)) for name, count in tables.items()]
-    spark.createDataFrame(rows, "table_name string, row_count bigint").coalesce(1).write.mode(
+def commit(spark: SparkSession, version_dir: str, tables: dict[str, int], inputs: str | None = None) -> None:
+    """Mark a version complete, recording each table's row count and,
+    optionally, a signature of the inputs it was built from."""
+    rows = [(name, int(count), inputs) for name, count in tables.items()]
+    spark.createDataFrame(rows, "table_name string, row_count bigint, inputs string").coalesce(1).write.mode(
         "overwrite"
     ).json(f"{version_dir}/{COMMIT_MARKER}")
 
@@ -65,3 +66,10 @@ def latest_version(spark: SparkSession, out_dir: str) -> str | None:
 def committed_counts(spark: SparkSession, version_dir: str) -> DataFrame:
     """Row counts recorded when ``version_dir`` was committed."""
     return spark.read.schema("table_name string, row_count bigint").json(f"{version_dir}/{COMMIT_MARKER}")
+
+
+def committed_inputs(spark: SparkSession, version_dir: str) -> str | None:
+    """The input signature recorded when ``version_dir`` was committed."""
+    marker = spark.read.schema("inputs string").json(f"{version_dir}/{COMMIT_MARKER}")
+    row = marker.where(F.col("inputs").isNotNull()).first()
+    return None if row is None else row.inputs
