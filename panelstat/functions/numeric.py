@@ -35,11 +35,6 @@ def round_half_up(x: Column, places: int) -> Column:
     return F.round(x * F.lit(scale), 0) / F.lit(scale)
 
 
-def round_half_even(x: Column, places: int) -> Column:
-    """Banker's rounding, used where a serving format asks for it."""
-    return F.bround(x, places)
-
-
 def dsum(x: Column | str) -> Column:
     """Exact sum: skips NULLs, is NULL when nothing is summed, and adds as a
     decimal so the result does not depend on the order rows arrive in (a

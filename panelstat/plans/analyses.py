@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelstat.config import DOMESTIC, INTERNATIONAL, MONTH_NAMES, NATIONAL_TOTAL, Params
+from panelstat.config import DOMESTIC, INTERNATIONAL, MONTH_NAMES, Params
 from panelstat.functions.numeric import dsum, exact, growth_pct, pct, round_half_up, safe_div
 from panelstat.operators.panel import attach_national, global_rank, nights, with_calendar, year_in
 
@@ -360,7 +360,3 @@ def yearly_intl(intl: DataFrame) -> DataFrame:
         dsum("tourists").alias("tourists"), dsum("spend_meur").alias("spend_meur"),
         F.count(F.lit(1)).alias("months"),
     )
-
-
-def national_total_name() -> str:
-    return NATIONAL_TOTAL

@@ -33,6 +33,18 @@ from panelstat.sources import sinks
 from panelstat.sources.raw import read_landing
 
 EXPORTS = ("hotel", "arrivals", "spend")
+PARSED_SCHEMA = (
+    "source_file string, line_no int, region string, province string, metric string, residence string, "
+    "data_type string, period string, value double, delivery_id bigint, value_cell string, cells int, "
+    "header_cells int, freq string, date date, well_formed boolean, export string"
+)
+CONFORM_SCHEMAS = {
+    "conform_hotel": "date date, region string, market string, travellers double, overnight_stays double, "
+                     "year int",
+    "conform_international": "date date, region string, tourists double, spend_meur double, "
+                             "spend_per_tourist_eur double, spend_per_day_eur double, avg_stay_days double, "
+                             "year int",
+}
 STAR_TABLES = ("dim_date", "dim_region", "dim_market", "fact_hotel", "fact_international")
 
 
@@ -56,7 +68,8 @@ class Warehouse:
     # Parsed lines
     def parsed(self, export: str) -> DataFrame:
         """Every data line of one layout (the table is partitioned by layout)."""
-        rows = self.table("parsed").where(F.col("export") == export)
+        rows = self.spark.read.schema(PARSED_SCHEMA).parquet(f"{self.path}/parsed").where(
+            F.col("export") == export)
         return rows.select(*parse.OBSERVATION_COLUMNS[export], "delivery_id", "value_cell", "cells",
                            "header_cells", "well_formed")
 
@@ -66,12 +79,14 @@ class Warehouse:
     def quarantined_lines(self, export: str) -> DataFrame:
         return parse.quarantined_lines(self.parsed(export), export)
 
-    # Facts with natural keys, plus their ``year`` partition column
+    # Facts with natural keys, plus their ``year`` partition column (read
+    # with declared schemas: a fact without rows has no files to infer from)
     def conform_hotel(self) -> DataFrame:
-        return self.table("conform_hotel")
+        return self.spark.read.schema(CONFORM_SCHEMAS["conform_hotel"]).parquet(f"{self.path}/conform_hotel")
 
     def conform_international(self) -> DataFrame:
-        return self.table("conform_international")
+        return self.spark.read.schema(CONFORM_SCHEMAS["conform_international"]).parquet(
+            f"{self.path}/conform_international")
 
     # Star schema
     def hotel_view(self) -> DataFrame:
@@ -112,7 +127,8 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params =
 
     split = parse.split_lines(landing.all_lines(), readable)
     sinks.write_table(parse.parse_cells(split), f"{v}/parsed", partition_by=["export"])
-    bad_lines = wh.table("parsed").where(~F.col("well_formed")).select(*parse.QUARANTINE_COLUMNS)
+    bad_lines = spark.read.schema(PARSED_SCHEMA).parquet(f"{v}/parsed").where(
+        ~F.col("well_formed")).select(*parse.QUARANTINE_COLUMNS)
     sinks.write_table(bad_lines, f"{v}/quarantined_lines")
 
     # The conformed facts are partitioned by year: reports filter on years,

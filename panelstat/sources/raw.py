@@ -39,8 +39,14 @@ LINE_TABLES = {
 }
 
 
+def table_glob(name: str) -> str:
+    """File names of a landing table: ``<name>.parquet`` plus any later
+    arrivals written as ``<name>-<part>.parquet`` (files or folders)."""
+    return f"{name}{{.parquet,-*.parquet}}"
+
+
 def _read(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schema).parquet(f"{base.rstrip('/')}/{table_glob(name)}")
 
 
 @dataclass(frozen=True)

@@ -27,19 +27,20 @@ from pyspark.sql import functions as F
 from panelstat.config import HOTEL_BLANK_REGION_LABEL
 from panelstat.operators import conform, landings, parse, star
 from panelstat.session import apply_conf, broadcast_if_small
-from panelstat.sources.raw import DELIVERIES_SCHEMA, LINE_TABLES, LINES_SCHEMA, REGION_MAP_SCHEMA, Landing
-
-EVENT_SCHEMA = (
-    "kind string, delivery_id bigint, line_no int, raw binary, export string, source_file string, "
-    "received_at timestamp_ntz, declared_encoding string, line_count int"
+from panelstat.sources.raw import (
+    DELIVERIES_SCHEMA,
+    LINE_TABLES,
+    LINES_SCHEMA,
+    REGION_MAP_SCHEMA,
+    Landing,
+    table_glob,
 )
 
-
 def landing_events(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The manifest and all landed lines as one stream of events."""
     def stream(name, schema):
         # New landings arrive as further files named after their table.
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+        reader = spark.readStream.schema(schema).option("pathGlobFilter", table_glob(name))
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         return reader.parquet(landing_dir)
@@ -204,7 +205,7 @@ def run_landing_stream(spark: SparkSession, landing_dir: str, state_dir: str, ch
 
     Calling it again with the same folders resumes from the checkpoint.
     """
-    region_map = spark.read.schema(REGION_MAP_SCHEMA).parquet(f"{landing_dir.rstrip('/')}/region_map.parquet")
+    region_map = spark.read.schema(REGION_MAP_SCHEMA).parquet(f"{landing_dir.rstrip('/')}/{table_glob('region_map')}")
     state = LandingState(spark, state_dir, region_map)
     query = (
         landing_events(spark, landing_dir, files_per_trigger).writeStream

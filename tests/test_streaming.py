@@ -58,3 +58,22 @@ def test_stream_calendar_follows_the_fact(spark):
     run = new_run_dir(spark, "test-stream-calendar")
     state = run_landing_stream(spark, base, f"{run}/state", f"{run}/checkpoint")
     assert sorted(r.date_key for r in state.dim_date().collect()) == [202407, 202409]
+
+
+def test_a_new_landing_rebuilds_the_warehouse(spark):
+    from panelstat.plans.warehouse import warehouse_for
+
+    b = LandingBuilder()
+    b.land("h.csv", "hotel", [HOTEL_HEADER, "01 Alfa;;Pernoctaciones;;2024M07;1"], ts(1))
+    b.land("h.csv", "hotel", [HOTEL_HEADER, "01 Alfa;;Pernoctaciones;;2024M07;5"], ts(2))
+    base = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    spark.createDataFrame(b.region_map, "label string, region string, is_island boolean").write.parquet(
+        f"{base}/region_map.parquet")
+    write_parts(b, base, "1", {1000}, {1000})
+    first = warehouse_for(spark, base)
+    assert [r.overnight_stays for r in first.conform_hotel().collect()] == [1.0]
+    assert warehouse_for(spark, base).path == first.path
+    write_parts(b, base, "2", {1001}, {1001})
+    second = warehouse_for(spark, base)
+    assert second.path != first.path
+    assert [r.overnight_stays for r in second.conform_hotel().collect()] == [5.0]
