@@ -105,14 +105,17 @@ def evaluate(hotel_view: DataFrame, intl_view: DataFrame, grain: list[str],
     out = out.join(py, hgrain, "left") if hgrain else out.crossJoin(F.broadcast(py))
     out = out.withColumn("yoy", safe_div(F.col("hotel_nights") - F.col("nights_py"), F.col("nights_py")))
 
-    # Peak share: season forced to peak over the year with month/season removed.
+    # Peak share: the season filter is replaced by the peak season (month
+    # filters stay and may not overlap it), over the year with month and
+    # season filters removed.
     pf = {k: v for k, v in non_market.items() if k != "season"}
     pf["season"] = [SEASON_PEAK]
-    peak = _agg(hv, hgrain, pf, {"peak_nights": nights_all})
+    pgrain = [g for g in hgrain if g != "season"]
+    peak = _agg(hv, pgrain, pf, {"peak_nights": nights_all})
     ygrain = [g for g in hgrain if g not in _MONTH_COLS] + (["year"] if pinned_year else [])
     yf = {k: v for k, v in non_market.items() if k not in _MONTH_COLS}
     year_n = _agg(hv, ygrain, yf, {"year_nights": nights_all})
-    out = out.join(peak, hgrain, "left") if hgrain else out.crossJoin(F.broadcast(peak))
+    out = out.join(peak, pgrain, "left") if pgrain else out.crossJoin(F.broadcast(peak))
     out = out.join(year_n, ygrain, "left") if ygrain else out.crossJoin(F.broadcast(year_n))
     out = out.withColumn("peak_share", safe_div(F.col("peak_nights"), F.col("year_nights")))
     out = out.withColumn("share_of_year", safe_div(F.col("hotel_nights"), F.col("year_nights")))

@@ -136,3 +136,20 @@ def test_measures_keep_comparison_rows_under_filters(hotel, intl):
     assert row.share_of_year == pytest.approx(64000 / 384000)
     assert row.share_of_national == pytest.approx(0.1)
     assert row.peak_share == pytest.approx(64000 / 384000)
+
+
+def test_forced_season_replaces_the_season_filter(hotel, intl):
+    view = hotel.withColumn("year", F.year("date")).withColumn("month", F.month("date")).withColumn(
+        "month_name", F.date_format("date", "MMM")).withColumn(
+        "season", F.when(F.month("date").between(6, 9), "Peak (Jun-Sep)").otherwise("Low (Nov-Mar)"))
+    iv = intl.withColumn("year", F.year("date")).withColumn("month", F.month("date")).withColumn(
+        "season", F.lit("x"))
+    by_season = {r.season: r for r in measures.evaluate(
+        view, iv, ["region", "season"], {"year": [2025], "region": ["R1"]}).collect()}
+    assert by_season["Low (Nov-Mar)"].peak_share == pytest.approx(256000 / 384000)
+    assert by_season["Peak (Jun-Sep)"].peak_share == pytest.approx(256000 / 384000)
+    assert by_season["Low (Nov-Mar)"].share_of_year == pytest.approx(128000 / 384000)
+    by_month = {r.month: r for r in measures.evaluate(
+        view, iv, ["region", "month"], {"year": [2025], "region": ["R1"]}).collect()}
+    assert by_month[1].peak_share is None
+    assert by_month[7].peak_share == pytest.approx(64000 / 384000)
