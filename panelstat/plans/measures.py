@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from panelstat.config import ALL_GUESTS, INTERNATIONAL, NATIONAL_TOTAL, SEASON_PEAK, Params
 from panelstat.functions.numeric import safe_div
 from panelstat.operators.panel import attach_national
+from panelstat.operators.star import month_name
 
 P = Params()
 
@@ -128,9 +129,12 @@ def evaluate(hotel_view: DataFrame, intl_view: DataFrame, grain: list[str],
     out = out.join(F.broadcast(nat), ngrain, "left") if ngrain else out.crossJoin(F.broadcast(nat))
     out = out.withColumn("share_of_national", safe_div(F.col("hotel_nights"), F.col("national_nights")))
 
-    # International fact: market never filters it.
-    igrain = [g for g in grain if g in ("region", "date", "year", "month", "season")]
-    intl = _agg(intl_view, igrain, non_market, {
+    # International fact: market never filters it; month names follow the month.
+    iv = intl_view
+    if "month_name" not in iv.columns:
+        iv = iv.withColumn("month_name", month_name(F.month("date")))
+    igrain = [g for g in grain if g in ("region", "date", "year", "month", "month_name", "season")]
+    intl = _agg(iv, igrain, non_market, {
         "intl_tourists": F.sum("tourists"), "intl_spend_meur": F.sum("spend_meur"),
     })
     if set(igrain) == set(grain):

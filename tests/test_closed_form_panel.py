@@ -153,3 +153,14 @@ def test_forced_season_replaces_the_season_filter(hotel, intl):
         view, iv, ["region", "month"], {"year": [2025], "region": ["R1"]}).collect()}
     assert by_month[1].peak_share is None
     assert by_month[7].peak_share == pytest.approx(64000 / 384000)
+
+
+def test_international_measures_follow_month_names(hotel, intl):
+    view = hotel.withColumn("year", F.year("date")).withColumn("month", F.month("date")).withColumn(
+        "month_name", F.date_format("date", "MMM")).withColumn("season", F.lit("x"))
+    iv = intl.withColumn("year", F.year("date")).withColumn("month", F.month("date")).withColumn(
+        "season", F.lit("x"))
+    rows = {r.month_name: r for r in measures.evaluate(
+        view, iv, ["region", "month_name"], {"year": [2025], "region": ["R1"]}).collect()}
+    assert rows["Jul"].intl_tourists == pytest.approx(100.0)
+    assert rows["Jul"].spend_per_tourist_eur == pytest.approx(1e6 * 1.0 / 100.0)
