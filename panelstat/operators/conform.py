@@ -20,7 +20,6 @@ from panelstat.config import (
     RESIDENCE_TO_MARKET,
     SPEND_METRICS,
 )
-from panelstat.session import broadcast_if_small
 
 HOTEL_FACT_COLUMNS = ["date", "region", "market", "travellers", "overnight_stays"]
 INTL_FACT_COLUMNS = ["date", "region", "tourists", "spend_meur", "spend_per_tourist_eur",
@@ -28,7 +27,7 @@ INTL_FACT_COLUMNS = ["date", "region", "tourists", "spend_meur", "spend_per_tour
 
 
 def _recode(region_map: DataFrame) -> DataFrame:
-    return broadcast_if_small(
+    return (
         region_map.select(F.col("label").alias("_label"), F.col("region").alias("_region"))
     )
 

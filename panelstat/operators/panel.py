@@ -9,11 +9,11 @@ join and never a sum of regions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstat.config import ALL_GUESTS, NATIONAL_TOTAL
-from panelstat.session import is_small
+from panelstat.session import work_dir
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
@@ -49,17 +49,15 @@ def year_in(col: Column, years: tuple[int, int]) -> Column:
     return col.between(years[0], years[1])
 
 
-def global_rank(df: DataFrame, orders: list[Column], key_col: str, spark: SparkSession) -> DataFrame:
+def global_rank(df: DataFrame, orders: list[Column], key_col: str, kind: str = "int") -> DataFrame:
     """Number rows 1..n in the given total order.
 
-    A proven-small input is ranked by one window. A large input is range
-    partitioned and sorted in parallel, checkpointed so its partitioning is
-    fixed, and each row's rank is its partition's offset (a running count
-    over the partitions, one row each) plus its position in the partition:
+    Rows are range partitioned and sorted in parallel, then checkpointed so that
+    their places are fixed. A row's rank is its partition's offset (a running
+    count over the partitions, one row each) plus its position in the partition:
     no single task ever sorts the whole input.
     """
-    if is_small(df):
-        return df.withColumn(key_col, F.row_number().over(Window.orderBy(*orders)).cast("int"))
+    work_dir(df.sparkSession)
     ranged = df.repartitionByRange(*orders).sortWithinPartitions(*orders).checkpoint()
     ids = ranged.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), 33)
@@ -73,4 +71,4 @@ def global_rank(df: DataFrame, orders: list[Column], key_col: str, spark: SparkS
     )
     keyed = ids.withColumn("_part", part).join(F.broadcast(offsets), "_part")
     pos = F.col("_mid") - F.shiftleft(F.col("_part"), 33)
-    return keyed.withColumn(key_col, (F.col("_off") + pos + 1).cast("int")).drop("_mid", "_part", "_off")
+    return keyed.withColumn(key_col, (F.col("_off") + pos + 1).cast(kind)).drop("_mid", "_part", "_off")

@@ -22,7 +22,6 @@ from panelstat.config import (
     SPEND_METRICS,
 )
 from panelstat.functions import cells
-from panelstat.session import broadcast_if_small
 
 # Observation columns per export layout (the published schema).
 OBSERVATION_COLUMNS = {
@@ -65,7 +64,7 @@ def split_lines(lines: DataFrame, readable: DataFrame) -> DataFrame:
     ``export, source_file, delivery_id, line_no, cells, header_cells`` and one
     ``cell_<key>`` per layout column (unquoted, not yet stripped).
     """
-    positions = broadcast_if_small(_positions(readable))
+    positions = _positions(readable)
     wanted = lines.join(positions.select("delivery_id", "export"), ["delivery_id", "export"], "left_semi")
     # Copies of a line are identical, so a distinct over (delivery, line,
     # bytes) removes them with a hash aggregation (no sort of all lines).
@@ -155,7 +154,7 @@ def _market(residence: F.Column) -> F.Column:
 def rejected_lines(parsed: dict[str, DataFrame], region_map: DataFrame) -> DataFrame:
     """Every data line of the readable landings that reaches no fact, with the
     first reason that applies."""
-    labels = broadcast_if_small(
+    labels = (
         region_map.select(F.col("label").alias("_label")).distinct()
     )
     parts = []

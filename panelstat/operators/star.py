@@ -23,7 +23,6 @@ from panelstat.config import (
     Params,
 )
 from panelstat.operators.panel import global_rank
-from panelstat.session import broadcast_if_small
 
 DIM_DATE_COLUMNS = ["date", "date_key", "year", "month", "quarter", "month_name", "season",
                     "is_covid_period"]
@@ -78,7 +77,7 @@ def build_dim_date(hotel: DataFrame, intl: DataFrame, params: Params = Params())
 def build_dim_region(region_map: DataFrame, spark: SparkSession) -> DataFrame:
     """Distinct published regions keyed 1..n in byte order, with an island flag."""
     regions = region_map.groupBy("region").agg(F.bool_or("is_island").alias("is_island"))
-    keyed = global_rank(regions, [F.col("region").asc()], "region_key", spark)
+    keyed = global_rank(regions, [F.col("region").asc()], "region_key")
     return keyed.select("region_key", "region", "is_island")
 
 
@@ -90,7 +89,7 @@ def build_dim_market(spark: SparkSession) -> DataFrame:
 
 def key_hotel(hotel: DataFrame, dim_region: DataFrame) -> DataFrame:
     """Replace natural keys of the hotel fact with surrogate keys."""
-    regions = broadcast_if_small(dim_region.select("region", "region_key"))
+    regions = dim_region.select("region", "region_key")
     return hotel.join(regions, "region").select(
         date_key(F.col("date")).alias("date_key"),
         "region_key",
@@ -101,7 +100,7 @@ def key_hotel(hotel: DataFrame, dim_region: DataFrame) -> DataFrame:
 
 def key_international(intl: DataFrame, dim_region: DataFrame) -> DataFrame:
     """Replace natural keys of the international fact with surrogate keys."""
-    regions = broadcast_if_small(dim_region.select("region", "region_key"))
+    regions = dim_region.select("region", "region_key")
     return intl.join(regions, "region").select(
         date_key(F.col("date")).alias("date_key"), "region_key", *FACT_INTL_COLUMNS[2:]
     )
@@ -110,8 +109,8 @@ def key_international(intl: DataFrame, dim_region: DataFrame) -> DataFrame:
 def hotel_view(fact_hotel: DataFrame, dim_date: DataFrame, dim_region: DataFrame,
                dim_market: DataFrame) -> DataFrame:
     """Every hotel fact row with readable calendar, region and market names."""
-    dates = broadcast_if_small(dim_date.select("date_key", "date", "year", "month", "month_name", "season"))
-    regions = broadcast_if_small(dim_region.select("region_key", "region"))
+    dates = dim_date.select("date_key", "date", "year", "month", "month_name", "season")
+    regions = dim_region.select("region_key", "region")
     return (
         fact_hotel.join(dates, "date_key")
         .join(regions, "region_key")
@@ -123,8 +122,8 @@ def hotel_view(fact_hotel: DataFrame, dim_date: DataFrame, dim_region: DataFrame
 
 def intl_view(fact_intl: DataFrame, dim_date: DataFrame, dim_region: DataFrame) -> DataFrame:
     """Every international fact row with readable calendar and region names."""
-    dates = broadcast_if_small(dim_date.select("date_key", "date", "year", "month", "season"))
-    regions = broadcast_if_small(dim_region.select("region_key", "region"))
+    dates = dim_date.select("date_key", "date", "year", "month", "season")
+    regions = dim_region.select("region_key", "region")
     return (
         fact_intl.join(dates, "date_key")
         .join(regions, "region_key")

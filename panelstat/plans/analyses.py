@@ -332,7 +332,7 @@ def kpi_summary(hotel: DataFrame, intl: DataFrame, params: Params = P) -> DataFr
 def region_scorecard(hotel: DataFrame, intl: DataFrame, spark: SparkSession, params: Params = P) -> DataFrame:
     """All regions ranked by current-year nights (NULL last, ties by name)."""
     kpi = kpi_summary(hotel, intl, params)
-    ranked = global_rank(kpi, [F.col("nights").desc_nulls_last(), F.col("region").asc()], "rank", spark)
+    ranked = global_rank(kpi, [F.col("nights").desc_nulls_last(), F.col("region").asc()], "rank")
     return ranked.select(
         "region", "rank", "nights", "nights_growth_pct", "tourists",
         (F.col("spend_meur") / 1e3).alias("spend_bn_eur"),

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelstat.session import broadcast_if_small
 from panelstat.sources.raw import LINE_TABLES, Landing
 
 
@@ -44,7 +43,7 @@ def land_files(spark: SparkSession, paths: str | list[str], export: str) -> tupl
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     delivery_id = F.xxhash64("path", "modified")
-    placed = rows.join(broadcast_if_small(blocks.select("path", "block", "_first", "_off", "modified")),
+    placed = rows.join(blocks.select("path", "block", "_first", "_off", "modified"),
                        ["path", "block", "modified"])
     lines = placed.select(
         delivery_id.alias("delivery_id"),

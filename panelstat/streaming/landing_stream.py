@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from panelstat.config import HOTEL_BLANK_REGION_LABEL
 from panelstat.operators import conform, landings, parse, star
-from panelstat.session import apply_conf, broadcast_if_small
+from panelstat.session import apply_conf
 from panelstat.sources.raw import (
     DELIVERIES_SCHEMA,
     LINE_TABLES,
@@ -127,8 +127,8 @@ class LandingState:
         manifest = self.manifest()
         touched_ids = b.select("delivery_id").distinct()
         touched_files = manifest.join(touched_ids, "delivery_id", "left_semi").select("source_file").distinct()
-        affected = manifest.join(broadcast_if_small(touched_files), "source_file", "left_semi")
-        ids = broadcast_if_small(affected.select("delivery_id"))
+        affected = manifest.join(touched_files, "source_file", "left_semi")
+        ids = affected.select("delivery_id")
         staged = self.lines().join(ids, "delivery_id", "left_semi").drop("batch_id")
         lines = {e: staged.where(F.col("export") == e).drop("export") for e in LINE_TABLES}
         validated = landings.validate_landings(Landing(affected, lines, self.region_map)).persist()
@@ -141,7 +141,7 @@ class LandingState:
         hotel_files = affected.where(F.col("export") == "hotel").select("source_file").distinct()
         # Cells the files' current rows touch, written before the rows change
         # so that a recomputed task still sees the old version.
-        self.observations().join(broadcast_if_small(hotel_files), "source_file", "left_semi").select(
+        self.observations().join(hotel_files, "source_file", "left_semi").select(
             "date", "region").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode(
             "overwrite").parquet(f"{self.dir}/touched_cells/batch_id={batch_id}")
         hotel_lines = staged.where(F.col("export") == "hotel")
@@ -167,7 +167,7 @@ class LandingState:
         cells = cells.select("date", label.alias("_cell_label")).distinct()
         current = self.observations()
         touched = current.withColumn("_cell_label", label).join(
-            broadcast_if_small(cells), ["date", "_cell_label"], "left_semi").drop("_cell_label")
+            cells, ["date", "_cell_label"], "left_semi").drop("_cell_label")
         hotel = conform.conform_hotel(touched, self.region_map)
         dim_region = star.build_dim_region(self.region_map, self.spark)
         fresh = star.key_hotel(hotel, dim_region).withColumn("deleted", F.lit(False))
