@@ -22,6 +22,8 @@ from panelstat.sources import sinks
 from panelstat.streaming.landing_stream import LandingState, run_landing_stream
 
 P = Params()
+# Session setting with the folder that published star schemas go to.
+PUBLISH_SETTING = "panelstat.publishFolder"
 
 
 def _wh(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -117,9 +119,11 @@ def build_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and publish the star schema; returns each table's row count."""
-    key = (data_dir.rstrip("/"), fingerprint(spark, data_dir))
-    wh = ingest(spark, data_dir, _scratch(spark, data_dir, "warehouse"), P, inputs=key[1])
+    """Rebuild and publish the star schema; returns each table's row count. The session
+    setting ``panelstat.publishFolder`` names the folder that gets it."""
+    key = (data_dir.rstrip("/"), fingerprint(spark, data_dir, P))
+    out = spark.conf.get(PUBLISH_SETTING, None) or _scratch(spark, data_dir, "warehouse")
+    wh = ingest(spark, data_dir, out, P, inputs=key[1])
     _BUILT[key] = wh.path
     return wh.star_counts()
 
@@ -363,19 +367,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streaming ------------------------------------------------------------------
 
-_STREAMS: dict[tuple[str, str], LandingState] = {}
-
-
 def _stream_state(spark: SparkSession, data_dir: str) -> LandingState:
-    key = (data_dir.rstrip("/"), fingerprint(spark, data_dir))
-    state = _STREAMS.get(key)
-    if state is None:
-        # One stream per landing zone state; a later session resumes it from
-        # its checkpoint and finds nothing new to process.
-        run = _scratch(spark, data_dir + "|" + key[1], "stream")
-        state = run_landing_stream(spark, data_dir, f"{run}/state", f"{run}/checkpoint")
-        _STREAMS[key] = state
-    return state
+    """The state of the landing folder's one stream, after taking in what has
+    landed since it last ran, in this session or another."""
+    run = _scratch(spark, data_dir, "stream")
+    return run_landing_stream(spark, data_dir, f"{run}/state", f"{run}/checkpoint")
 
 
 def stream_hotel_observations(spark: SparkSession, data_dir: str) -> DataFrame:

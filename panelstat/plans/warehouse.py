@@ -172,35 +172,40 @@ _BUILT: dict[tuple[str, str], str] = {}
 _LANDING_FILES = r"/(deliveries|hotel_lines|arrival_lines|spend_lines|region_map)[^/]*\.parquet(/[^/]*)?$"
 
 
-def fingerprint(spark: SparkSession, landing_dir: str) -> str:
-    """A signature of the landing zone's files: how many, their total size and
-    the newest modification time. One job over file metadata; no data is read,
-    and a new landing, a rewritten table or a changed recode list changes it."""
+# Counts up whenever a change of the rules makes earlier results wrong.
+RULES_VERSION = 2
+# Session setting that lets a session take over results that another one built.
+REUSE_SETTING = "panelstat.reuseResults"
+
+
+def fingerprint(spark: SparkSession, landing_dir: str, params: Params = Params()) -> str:
+    """A signature of path, size and modification time of every landing file,
+    of the parameters and of the rules. One job over file metadata; no data is
+    read. A rewrite that keeps a file's size and time goes unnoticed."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
         .load(landing_dir)
         .where(F.col("path").rlike(_LANDING_FILES))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"),
-             F.max("modificationTime").cast("string").alias("newest"))
+        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files"))
         .first()
     )
-    parts = [landing_dir.rstrip("/"), str(files.n), str(files.bytes), str(files.newest)]
+    parts = [landing_dir.rstrip("/"), str(files.n), str(files.files), repr(params), str(RULES_VERSION)]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 def warehouse_for(spark: SparkSession, landing_dir: str, params: Params = Params()) -> Warehouse:
     """The published warehouse of ``landing_dir`` in this session's shared
-    work folder, built on first use and rebuilt when the landing zone changes."""
-    key = (landing_dir.rstrip("/"), fingerprint(spark, landing_dir))
+    work folder, built on first use and rebuilt when the landing zone or the
+    parameters change."""
+    key = (landing_dir.rstrip("/"), fingerprint(spark, landing_dir, params))
     path = _BUILT.get(key)
     if path is None:
         digest = hashlib.sha1(key[0].encode()).hexdigest()[:12]
         out = f"{work_dir(spark)}/warehouse/{digest}"
-        # A version committed earlier (possibly by another session) from the
-        # same inputs is reused rather than rebuilt.
-        latest = sinks.latest_version(spark, out)
+        reuse = spark.conf.get(REUSE_SETTING, "false") == "true"
+        latest = sinks.latest_version(spark, out) if reuse else None
         if latest is not None and sinks.committed_inputs(spark, latest) == key[1]:
             path = latest
         else:

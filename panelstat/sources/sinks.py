@@ -11,12 +11,18 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 
 
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Write one table, replacing the folder's content."""
     writer = df.write.mode("overwrite")
@@ -54,7 +60,9 @@ def latest_version(spark: SparkSession, out_dir: str) -> str | None:
             .distinct()
             .collect()
         )
-    except Exception:
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
         return None
     versions = sorted({m.f.split(f"/{COMMIT_MARKER}")[0] for m in markers})
     if not versions:

@@ -21,12 +21,14 @@ resumes from the first uncommitted batch and replays it idempotently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstat.config import HOTEL_BLANK_REGION_LABEL
 from panelstat.operators import conform, landings, parse, star
 from panelstat.session import apply_conf
+from panelstat.sources.sinks import missing_path
 from panelstat.sources.raw import (
     DELIVERIES_SCHEMA,
     LINE_TABLES,
@@ -36,14 +38,25 @@ from panelstat.sources.raw import (
     table_glob,
 )
 
+# Staged lines are kept in this many folders, by landing; a batch reads only
+# the folders of the landings it touches.
+LINE_BUCKETS = 64
+# Files of each landing table that one batch takes in at most.
+FILES_PER_BATCH = 256
+
+
+def line_bucket(delivery_id: Column) -> Column:
+    return F.pmod(F.xxhash64(delivery_id), F.lit(LINE_BUCKETS)).cast("int")
+
+
 def landing_events(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The manifest and all landed lines as one stream of events."""
     def stream(name, schema):
-        # New landings arrive as further files named after their table.
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", table_glob(name))
+        # New landings arrive as further files or folders named after their table.
+        reader = spark.readStream.schema(schema)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        return reader.parquet(landing_dir)
+        return reader.parquet(f"{landing_dir.rstrip('/')}/{table_glob(name)}")
 
     manifest = stream("deliveries", DELIVERIES_SCHEMA).select(
         F.lit("delivery").alias("kind"), "delivery_id", F.lit(None).cast("int").alias("line_no"),
@@ -72,7 +85,9 @@ class LandingState:
     def _read(self, name: str, schema: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(f"{self.dir}/{name}")
-        except Exception:
+        except AnalysisException as error:
+            if not missing_path(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     # Staged inputs
@@ -81,7 +96,7 @@ class LandingState:
         return df.dropDuplicates(["delivery_id"]).drop("batch_id")
 
     def lines(self) -> DataFrame:
-        return self._read("lines", "delivery_id bigint, line_no int, raw binary, export string, batch_id bigint")
+        return self._read("lines", "delivery_id bigint, line_no int, raw binary, export string, batch_id bigint, bucket int")
 
     # Versioned outputs: the newest version per key is current.
     def validation(self) -> DataFrame:
@@ -91,18 +106,20 @@ class LandingState:
         newest = F.row_number().over(Window.partitionBy("delivery_id").orderBy(F.col("batch_id").desc()))
         return log.withColumn("_n", newest).where(F.col("_n") == 1).drop("_n", "batch_id")
 
-    def observations(self) -> DataFrame:
-        versions = self._read("file_versions", "source_file string, batch_id bigint")
+    def observations(self, before: int | None = None) -> DataFrame:
+        """Current observations, or those that held before the batch ``before``."""
+        versions = _older(self._read("file_versions", "source_file string, batch_id bigint"), before)
         latest = versions.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
         rows = self._read("observations", _OBS_SCHEMA + ", batch_id bigint")
         return rows.join(latest, ["source_file", "batch_id"]).drop("batch_id")
 
-    def fact_hotel(self) -> DataFrame:
+    def fact_hotel(self, before: int | None = None) -> DataFrame:
+        """Current cells of the hotel fact, or those that held before the batch ``before``."""
         log = self._read("fact_hotel", "date_key int, region_key int, market_key int, travellers double, "
                                        "overnight_stays double, deleted boolean, batch_id bigint")
         keys = ["date_key", "region_key", "market_key"]
         newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("batch_id").desc()))
-        current = log.withColumn("_n", newest).where((F.col("_n") == 1) & ~F.col("deleted"))
+        current = _older(log, before).withColumn("_n", newest).where((F.col("_n") == 1) & ~F.col("deleted"))
         return current.select(*star.FACT_HOTEL_COLUMNS)
 
     def dim_date(self) -> DataFrame:
@@ -115,21 +132,26 @@ class LandingState:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         apply_conf(spark)
-        b = batch.persist()
-        new_manifest = b.where(F.col("kind") == "delivery").select(
+        new_manifest = batch.where(F.col("kind") == "delivery").select(
             *[c.name for c in DELIVERIES_SCHEMA.fields], F.lit(batch_id).alias("batch_id"))
         new_manifest.write.mode("overwrite").parquet(f"{self.dir}/manifest/batch_id={batch_id}")
-        new_lines = b.where(F.col("kind") == "line").select("delivery_id", "line_no", "raw", "export")
+        new_lines = batch.where(F.col("kind") == "line").select(
+            "delivery_id", "line_no", "raw", "export", line_bucket(F.col("delivery_id")).alias("bucket"))
         # Every copy is kept: repeats are counted by the validation and
         # removed by the parser; a replayed batch overwrites its own folder.
-        new_lines.write.mode("overwrite").parquet(f"{self.dir}/lines/batch_id={batch_id}")
+        new_lines.repartition("bucket", "delivery_id").write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{self.dir}/lines/batch_id={batch_id}")
 
         manifest = self.manifest()
-        touched_ids = b.select("delivery_id").distinct()
+        new = F.col("batch_id") == batch_id
+        touched_ids = self._read("manifest", _MANIFEST_SCHEMA).where(new).select("delivery_id").unionByName(
+            self.lines().where(new).select("delivery_id")).distinct()
         touched_files = manifest.join(touched_ids, "delivery_id", "left_semi").select("source_file").distinct()
-        affected = manifest.join(touched_files, "source_file", "left_semi")
+        affected = manifest.join(touched_files, "source_file", "left_semi").persist()
         ids = affected.select("delivery_id")
-        staged = self.lines().join(ids, "delivery_id", "left_semi").drop("batch_id")
+        buckets = [r.b for r in ids.select(line_bucket(F.col("delivery_id")).alias("b")).distinct().collect()]
+        staged = self.lines().where(F.col("bucket").isin(buckets)).join(
+            ids, "delivery_id", "left_semi").drop("batch_id", "bucket")
         lines = {e: staged.where(F.col("export") == e).drop("export") for e in LINE_TABLES}
         validated = landings.validate_landings(Landing(affected, lines, self.region_map)).persist()
 
@@ -139,9 +161,10 @@ class LandingState:
         # Observations of every touched hotel file, replacing its earlier rows.
         readable = landings.readable_landings(validated)
         hotel_files = affected.where(F.col("export") == "hotel").select("source_file").distinct()
-        # Cells the files' current rows touch, written before the rows change
-        # so that a recomputed task still sees the old version.
-        self.observations().join(hotel_files, "source_file", "left_semi").select(
+        # Cells that the files' earlier rows touch. Earlier state is read from
+        # earlier batches only: a batch that is replayed after a stop must not
+        # take what it wrote before the stop for the state it starts from.
+        self.observations(batch_id).join(hotel_files, "source_file", "left_semi").select(
             "date", "region").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode(
             "overwrite").parquet(f"{self.dir}/touched_cells/batch_id={batch_id}")
         hotel_lines = staged.where(F.col("export") == "hotel")
@@ -159,7 +182,7 @@ class LandingState:
         cells = old_cells.select("date", "region").unionByName(new_cells).distinct()
         self._refresh_cells(cells, batch_id)
         validated.unpersist()
-        b.unpersist()
+        affected.unpersist()
 
     def _refresh_cells(self, cells: DataFrame, batch_id: int) -> None:
         # A blank hotel region is the national total: compare on its label.
@@ -180,7 +203,7 @@ class LandingState:
             .join(dim_region.select("region", "region_key"), "region")
             .select("date_key", "region_key")
         )
-        old = self.fact_hotel().join(before, ["date_key", "region_key"], "left_semi").select(
+        old = self.fact_hotel(batch_id).join(before, ["date_key", "region_key"], "left_semi").select(
             "date_key", "region_key", "market_key")
         gone = old.join(fresh.select("date_key", "region_key", "market_key"),
                         ["date_key", "region_key", "market_key"], "left_anti").select(
@@ -193,6 +216,10 @@ class LandingState:
             "overwrite").parquet(f"{self.dir}/dim_date/batch_id={batch_id}")
 
 
+def _older(log: DataFrame, batch_id: int | None) -> DataFrame:
+    return log if batch_id is None else log.where(F.col("batch_id") < batch_id)
+
+
 _MANIFEST_SCHEMA = ("delivery_id bigint, source_file string, export string, received_at timestamp_ntz, "
                     "declared_encoding string, line_count int, batch_id bigint")
 _OBS_SCHEMA = ("source_file string, line_no int, region string, province string, metric string, "
@@ -200,7 +227,7 @@ _OBS_SCHEMA = ("source_file string, line_no int, region string, province string,
 
 
 def run_landing_stream(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                       files_per_trigger: int | None = None) -> LandingState:
+                       files_per_trigger: int | None = FILES_PER_BATCH) -> LandingState:
     """Process every landing available now, then stop; returns the state.
 
     Calling it again with the same folders resumes from the checkpoint.

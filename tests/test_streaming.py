@@ -2,11 +2,14 @@
 
 import tempfile
 
+import pytest
+
+from panelstat import jobs
 from panelstat.operators import landings, parse
 from panelstat.plans.warehouse import ingest
 from panelstat.session import new_run_dir
 from panelstat.sql.compare import diff_rows
-from panelstat.streaming.landing_stream import run_landing_stream
+from panelstat.streaming.landing_stream import LandingState, landing_events, run_landing_stream
 from tests.landing_builder import HOTEL_HEADER, LandingBuilder, ts, write_parts
 
 
@@ -77,3 +80,45 @@ def test_a_new_landing_rebuilds_the_warehouse(spark):
     second = warehouse_for(spark, base)
     assert second.path != first.path
     assert [r.overnight_stays for r in second.conform_hotel().collect()] == [5.0]
+
+
+WRITES = ["manifest", "lines", "validation", "touched_cells", "observations", "file_versions", "fact_hotel"]
+
+
+@pytest.mark.parametrize("stopped_after", WRITES[3:])
+def test_a_stop_inside_a_batch_changes_nothing(spark, stopped_after):
+    """The second landing no longer has one cell; the batch that brings it is stopped and replayed."""
+    b = LandingBuilder()
+    b.land("h.csv", "hotel", [HOTEL_HEADER, "01 Alfa;;Pernoctaciones;;2024M07;1", "01 Alfa;;Pernoctaciones;;2024M08;2"], ts(1))
+    b.land("h.csv", "hotel", [HOTEL_HEADER, "01 Alfa;;Pernoctaciones;;2024M07;5"], ts(2))
+    base = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    regions = spark.createDataFrame(b.region_map, "label string, region string, is_island boolean")
+    regions.write.parquet(f"{base}/region_map.parquet")
+    run = new_run_dir(spark, "test-stop")
+    write_parts(b, base, "1", {1000}, {1000})
+    run_landing_stream(spark, base, f"{run}/state", f"{run}/checkpoint")
+
+    class Stopped(LandingState):
+        def apply(self, batch, batch_id):
+            super().apply(batch, batch_id)
+            # As if the batch had ended right after one of its writes.
+            for name in WRITES[WRITES.index(stopped_after) + 1 :]:
+                spark.createDataFrame([], spark.read.parquet(f"{self.dir}/{name}/batch_id={batch_id}").schema).write.mode("overwrite").parquet(f"{self.dir}/{name}/batch_id={batch_id}")
+            raise RuntimeError("stopped")
+
+    write_parts(b, base, "2", {1001}, {1001})
+    query = landing_events(spark, base).writeStream.foreachBatch(Stopped(spark, f"{run}/state", regions).apply)
+    with pytest.raises(Exception, match="stopped"):
+        query.option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    state = run_landing_stream(spark, base, f"{run}/state", f"{run}/checkpoint")
+    assert [(r.date_key, r.overnight_stays) for r in state.fact_hotel().collect()] == [(202407, 5.0)]
+
+
+def test_tables_may_be_files_or_folders(spark, data_root):
+    """Folders of part files give what single files give."""
+    source, base = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    for name in ("deliveries", "hotel_lines", "arrival_lines", "spend_lines", "region_map"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(2).write.parquet(f"{base}/{name}.parquet")
+    found = jobs.stream_delivery_validation(spark, base)
+    assert diff_rows(_rows(found), _rows(jobs.validate_deliveries(spark, source))) == []
+    assert diff_rows(_rows(jobs.refresh_star_incremental(spark, base)), _rows(jobs.refresh_star_incremental(spark, source))) == []
