@@ -6,7 +6,7 @@ denominator yields NULL. Rounding is half away from zero at output only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -35,13 +35,18 @@ def round_half_up(x: Column, places: int) -> Column:
     return F.round(x * F.lit(scale), 0) / F.lit(scale)
 
 
-def dsum(x: Column | str) -> Column:
-    """Exact sum: skips NULLs, is NULL when nothing is summed, and adds as a
-    decimal so the result does not depend on the order rows arrive in (a
-    floating-point sum can land on either side of a rounding tie)."""
-    return F.sum(exact(x)).cast("double")
+def dsum(x: Column | str, over: WindowSpec | None = None) -> Column:
+    """Exact sum, of a group or ``over`` a window: skips NULLs, is NULL when
+    nothing is summed, and adds as a decimal so the result does not depend on
+    the order rows arrive in (a floating-point sum can land on either side of a
+    rounding tie). Values or totals too large for a decimal are added as
+    floating-point numbers."""
+    value = F.col(x) if isinstance(x, str) else x
+    parts = [F.count(value), F.count(exact(value)), F.try_sum(exact(value)), F.sum(value.cast("double"))]
+    every, fitting, total, rough = (part if over is None else part.over(over) for part in parts)
+    return F.coalesce(F.when(every == fitting, total.cast("double")), rough)
 
 
 def exact(x: Column | str) -> Column:
-    """A measure as a decimal for exact addition."""
-    return (F.col(x) if isinstance(x, str) else x).cast("decimal(38,9)")
+    """A measure as a decimal for exact addition; NULL where it is too large for one."""
+    return (F.col(x) if isinstance(x, str) else x).try_cast("decimal(38,9)")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstat.config import DOMESTIC, INTERNATIONAL, MONTH_NAMES, Params
-from panelstat.functions.numeric import dsum, exact, growth_pct, pct, round_half_up, safe_div
+from panelstat.functions.numeric import dsum, growth_pct, pct, round_half_up, safe_div
 from panelstat.operators.panel import attach_national, global_rank, nights, with_calendar, year_in
 
 P = Params()
@@ -162,7 +162,7 @@ def seasonal_profile(hotel: DataFrame, params: Params = P) -> DataFrame:
     """Each month's percentage of the region's nights in one year."""
     n = nights(hotel).where(F.col("year") == params.year)
     monthly = n.groupBy("region", "month").agg(dsum("nights").alias("nights"))
-    total = F.sum(exact("nights")).over(Window.partitionBy("region")).cast("double")
+    total = dsum("nights", Window.partitionBy("region"))
     return monthly.select("region", "month", pct(F.col("nights"), total).alias("share_pct"))
 
 

@@ -84,8 +84,8 @@ def evaluate(hotel_view: DataFrame, intl_view: DataFrame, grain: list[str],
     bf = {k: v for k, v in non_market.items() if k not in ("year", "date")}
     bf["year"] = [params.base_year]
     based = _agg(hv, bgrain, bf, {"nights_base": nights_all})
-    if "date" in hgrain:
-        # A date filter pins the year, so the base year has no rows in context.
+    if "date" in hgrain or "date" in non_market:
+        # A date pins the year, so the base year has no rows in context.
         out = out.withColumn("nights_base", F.lit(None).cast("double"))
     else:
         out = out.join(based, bgrain, "left") if bgrain else out.crossJoin(F.broadcast(based))
@@ -115,6 +115,10 @@ def evaluate(hotel_view: DataFrame, intl_view: DataFrame, grain: list[str],
     peak = _agg(hv, pgrain, pf, {"peak_nights": nights_all})
     ygrain = [g for g in hgrain if g not in _MONTH_COLS] + (["year"] if pinned_year else [])
     yf = {k: v for k, v in non_market.items() if k not in _MONTH_COLS}
+    if "date" in non_market:
+        # Dates keep their years: a share of the year compares with those years only.
+        years = {int(str(day)[:4]) for day in non_market["date"]}
+        yf["year"] = sorted(years.intersection(yf.get("year", years)))
     year_n = _agg(hv, ygrain, yf, {"year_nights": nights_all})
     out = out.join(peak, pgrain, "left") if pgrain else out.crossJoin(F.broadcast(peak))
     out = out.join(year_n, ygrain, "left") if ygrain else out.crossJoin(F.broadcast(year_n))
