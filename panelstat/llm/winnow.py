@@ -31,7 +31,7 @@ def add_marks(df: DataFrame, text: str, into: str, gram: int = GRAM, window: int
     pack = lambda h, i: F.shiftleft(F.shiftrightunsigned(h, 33), 32).bitwiseOR(F.lit(_LOW) - i)
     few = F.transform(F.array(F.lit(0)), lambda i: pack(F.xxhash64(F.array_join(words, " ")), i))
     many = F.transform(F.sequence(F.lit(0), n - gram), lambda i: pack(run(i), i))
-    least = F.transform(F.sequence(F.lit(0), m - window), lambda i: F.least(*[hashes[i + k] for k in range(window)]))
+    least = F.transform(F.sequence(F.lit(0), m - window), lambda i: F.least(hashes[i], *[hashes[i + k] for k in range(window)]))
     return (
         df.withColumn("_words", F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), NOT_WORD), lambda x: x != ""))
         .withColumn("_hashes", F.when(n >= gram, many).when(n > 0, few).otherwise(F.array().cast("array<bigint>")))
