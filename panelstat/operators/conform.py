@@ -3,8 +3,7 @@
 Observations are first aggregated on their own label (combinable partial sums
 and counts, computed map-side), and only the aggregated cells are joined to
 the recode list. The join input is then one row per cell rather than one per
-line, so a region that holds a large share of the lines causes no skew, and
-the recode list is broadcast only when it is proven small.
+line, so a region that holds a large share of the lines causes no skew.
 """
 
 from __future__ import annotations
@@ -27,9 +26,7 @@ INTL_FACT_COLUMNS = ["date", "region", "tourists", "spend_meur", "spend_per_tour
 
 
 def _recode(region_map: DataFrame) -> DataFrame:
-    return (
-        region_map.select(F.col("label").alias("_label"), F.col("region").alias("_region"))
-    )
+    return region_map.select(F.col("label").alias("_label"), F.col("region").alias("_region"))
 
 
 def market_of(residence: F.Column) -> F.Column:

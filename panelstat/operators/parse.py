@@ -2,8 +2,7 @@
 
 Columns are found by header name per landing, so files with reordered or extra
 columns parse alike. The per-landing lookup (column positions) is one small row
-per file; it is broadcast only when its size is proven small, otherwise joined
-by shuffle. Repeated copies of a line are removed with a hash-partitioned
+per file; Spark broadcasts it or joins by shuffle, by its measured size. Repeated copies of a line are removed with a hash-partitioned
 distinct on (delivery, line, bytes), which spreads even a single huge file
 over all tasks.
 """
@@ -154,9 +153,7 @@ def _market(residence: F.Column) -> F.Column:
 def rejected_lines(parsed: dict[str, DataFrame], region_map: DataFrame) -> DataFrame:
     """Every data line of the readable landings that reaches no fact, with the
     first reason that applies."""
-    labels = (
-        region_map.select(F.col("label").alias("_label")).distinct()
-    )
+    labels = region_map.select(F.col("label").alias("_label")).distinct()
     parts = []
     for export, all_lines in parsed.items():
         df = all_lines.where(F.col("well_formed"))

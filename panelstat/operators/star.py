@@ -2,9 +2,8 @@
 
 Keys that follow from the value itself (``date_key`` = yyyyMM, the market's
 position) are computed as expressions instead of joins. Only the region key
-needs a lookup; that dimension grows with the data, so it is broadcast only
-when proven small and its keys are assigned without a single-task sort when
-it is large.
+needs a lookup; that dimension grows with the data, so Spark chooses its joins
+by measured size and its keys are assigned without a single-task sort.
 """
 
 from __future__ import annotations
