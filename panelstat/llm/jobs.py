@@ -51,8 +51,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality; a third of the ids is held out from learning."""
     docs, apart = _read(spark, folder, "documents"), held_out(1, 3)
-    known = docs.select("doc_id", "text").where(~apart).join(_read(spark, folder, "labels").select("doc_id", "quality"), "doc_id")
-    scored = score_quality(docs, fit_quality(known), ["doc_id"])
+    scored = score_quality(docs, fit_quality(docs.where(~apart), _read(spark, folder, "labels")), ["doc_id"])
     return scored.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -201,29 +201,32 @@ class QualityNetwork:
         return self
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> QualityNetwork:
-    """Fit a network on at most ``per_class`` rows of each label (0 or 1), chosen by a
-    hash of their text; classes weigh in as often as they occur in ``labelled``.
-    Without rows of both labels every text scores the share of label 1, or 0.5."""
-    rows = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(
-        F.col(text).alias("text"), F.col(label).cast("int").alias("label")
-    )
+def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> QualityNetwork:
+    """Fit a network on at most ``per_class`` documents of each label (0 or 1), chosen by a
+    hash of their text; classes weigh in as often as they occur in ``labels``. Only the
+    chosen texts leave their partitions. Without documents of both labels every text
+    scores high, low or, without any, one half."""
+    body = F.col(text).cast("string")
+    measured = docs.where(body.isNotNull()).select(F.col(key).alias("id"), F.xxhash64(body).alias("hash"), F.octet_length(body).alias("size"))
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
+    rows = measured.join(known, "id")
     counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    network = QualityNetwork()
-    total = sum(counts.values())
+    network, total = QualityNetwork(), sum(counts.values())
     if len(counts) < 2:
         network.weights["out"][:] = 0
         network.weights["out_bias"][:] = 0 if not total else 4 if 1 in counts else -4
         return network
-    texts, labels, weight = [], [], []
-    fits = rows.where(F.octet_length("text") <= FIT_BYTES)
-    for k in (0, 1):
-        some = fits.where(F.col("label") == k).orderBy(F.xxhash64("text"), "text").limit(per_class).collect()
-        texts += [r["text"].encode() for r in some]
-        labels += [k] * len(some)
-        weight += [counts[k] / total * 2 * per_class / max(1, len(some))] * len(some)
-    weight = np.sqrt(np.array(weight, np.float32))
-    return network.fit(texts, np.array(labels, np.float32), weight)
+    fits = rows.where(F.col("size") <= FIT_BYTES)
+    chosen = [r for k in (0, 1) for r in fits.where(F.col("label") == k).orderBy("hash", "id").limit(per_class).collect()]
+    if not chosen:
+        return network
+    wanted = docs.sparkSession.createDataFrame(chosen, rows.schema)
+    found = docs.select(F.col(key).alias("id"), body.alias("body")).join(F.broadcast(wanted), "id").where(F.xxhash64("body") == F.col("hash")).collect()
+    found.sort(key=lambda r: (r["label"], r["hash"], r["id"]))
+    truth = np.array([r["label"] for r in found], np.float32)
+    seen = np.bincount(truth.astype(int), minlength=2)
+    weight = np.sqrt([counts[k] / total * 2 * per_class / max(1, seen[k]) for k in (0, 1)]).astype(np.float32)
+    return network.fit([r["body"].encode() for r in found], truth, weight[truth.astype(int)])
 
 
 def score_quality(docs: DataFrame, network: QualityNetwork, keep: list[str] | None = None, text: str = "text", into: str = "score") -> DataFrame:
