@@ -20,8 +20,7 @@ from panelstat.session import new_run_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score is at least one half."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    network = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    network = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     into = next(name for name in ("score", "_score", "__score") if name not in docs.columns)
     scored = score_quality(docs, network, into=into)
     return scored.where(scored[into] >= 0.5).select(docs.columns)
