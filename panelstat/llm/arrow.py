@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Session setting for the rows of an Arrow batch, and how many whole texts make one at most.
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+
 
 def add_columns(
     df: DataFrame,
@@ -21,8 +24,12 @@ def add_columns(
     (a schema string) that ``compute`` returns for the Arrow arrays of ``inputs``.
 
     Rows are neither moved nor counted. An input column that has the name of an
-    added one is replaced by it, whatever its type.
+    added one is replaced by it, whatever its type. The session's Arrow batches
+    are limited to ``BATCH_ROWS`` rows, so that long texts fit into a task's memory.
     """
+    settings = df.sparkSession.conf
+    if not 0 < int(settings.get(BATCH_SETTING)) <= BATCH_ROWS:
+        settings.set(BATCH_SETTING, BATCH_ROWS)
     new = T.StructType.fromDDL(added)
     taken = {f.name.lower() for f in new}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
