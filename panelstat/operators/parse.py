@@ -17,10 +17,10 @@ from panelstat.config import (
     EXPORT_COLUMNS,
     HOTEL_BLANK_REGION_LABEL,
     HOTEL_METRICS,
-    RESIDENCE_TO_MARKET,
     SPEND_METRICS,
 )
 from panelstat.functions import cells
+from panelstat.operators.conform import market_of
 
 # Observation columns per export layout (the published schema).
 OBSERVATION_COLUMNS = {
@@ -143,58 +143,30 @@ def period_catalogue(obs: list[DataFrame]) -> DataFrame:
     )
 
 
-def _market(residence: F.Column) -> F.Column:
-    expr = F.when(residence.isNull(), F.lit("All guests"))
-    for label, market in RESIDENCE_TO_MARKET.items():
-        expr = expr.when(residence == F.lit(label), F.lit(market))
-    return expr
-
-
-def rejected_lines(parsed: dict[str, DataFrame], region_map: DataFrame) -> DataFrame:
+def rejected_lines(parsed: DataFrame, region_map: DataFrame) -> DataFrame:
     """Every data line of the readable landings that reaches no fact, with the
-    first reason that applies."""
-    labels = region_map.select(F.col("label").alias("_label")).distinct()
-    parts = []
-    for export, all_lines in parsed.items():
-        df = all_lines.where(F.col("well_formed"))
-        region = df["region"]
-        if export == "hotel":
-            region = F.coalesce(region, F.lit(HOTEL_BLANK_REGION_LABEL))
-        d = df.withColumn("_label_key", region).join(
-            labels, F.col("_label_key") == F.col("_label"), "left"
-        )
-        listed = F.col("_label").isNotNull()
-        monthly = F.coalesce(F.col("freq") == "month", F.lit(False)) & F.col("date").isNotNull()
-        if export == "hotel":
-            known = F.col("metric").isin(list(HOTEL_METRICS)) & _market(F.col("residence")).isNotNull()
-            reason = (
-                F.when(F.col("province").isNotNull(), F.lit("province"))
-                .when(~monthly, F.lit("not_monthly"))
-                .when(~listed, F.lit("unlisted_region"))
-                .when(~F.coalesce(known, F.lit(False)), F.lit("unknown_category"))
-            )
-        else:
-            base = F.coalesce(F.col("data_type") == BASE_DATA_TYPE, F.lit(False))
-            reason = (
-                F.when(~base, F.lit("not_base_data"))
-                .when(~monthly, F.lit("not_monthly"))
-                .when(~listed, F.lit("unlisted_region"))
-            )
-            if export == "spend":
-                known = F.coalesce(F.col("metric").isin(list(SPEND_METRICS)), F.lit(False))
-                reason = reason.when(~known, F.lit("unknown_category"))
-        parts.append(
-            d.select("source_file", "line_no", F.lit(export).alias("export"), reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-        )
-    for export, df in parsed.items():
-        parts.append(
-            df.where(~F.col("well_formed")).select(
-                "source_file", "line_no", F.lit(export).alias("export"),
-                F.lit("cell_count").alias("reason"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    first reason that applies. Only lines that nothing else rejects first are
+    compared with the recode list, so the many province lines of a large region
+    never take part in that join."""
+    export, hotel = F.col("export"), F.col("export") == "hotel"
+    monthly = F.coalesce(F.col("freq") == "month", F.lit(False)) & F.col("date").isNotNull()
+    base = F.coalesce(F.col("data_type") == BASE_DATA_TYPE, F.lit(False))
+    early = (
+        F.when(~F.col("well_formed"), F.lit("cell_count"))
+        .when(hotel & F.col("province").isNotNull(), F.lit("province"))
+        .when(~hotel & ~base, F.lit("not_base_data"))
+        .when(~monthly, F.lit("not_monthly"))
+    )
+    known = (
+        F.when(hotel, F.col("metric").isin(list(HOTEL_METRICS)) & market_of(F.col("residence")).isNotNull())
+        .when(export == "spend", F.col("metric").isin(list(SPEND_METRICS)))
+        .otherwise(True)
+    )
+    label = F.when(hotel, F.coalesce("region", F.lit(HOTEL_BLANK_REGION_LABEL))).otherwise(F.col("region"))
+    lines = parsed.select("source_file", "line_no", "export", early.alias("reason"), label.alias("label"),
+                          F.coalesce(known, F.lit(False)).alias("known"))
+    listed = region_map.select("label", F.lit(True).alias("listed")).distinct()
+    late = F.when(F.col("listed").isNull(), F.lit("unlisted_region")).when(~F.col("known"), F.lit("unknown_category"))
+    rest = lines.where(F.col("reason").isNull()).join(listed, "label", "left").withColumn("reason", late)
+    columns = ["source_file", "line_no", "export", "reason"]
+    return lines.select(*columns).unionByName(rest.select(*columns)).where(F.col("reason").isNotNull())

@@ -8,6 +8,8 @@ by measured size and its keys are assigned without a single-task sort.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +58,9 @@ def market_key(market: F.Column) -> F.Column:
     return expr.cast("int")
 
 
-def build_dim_date(hotel: DataFrame, intl: DataFrame, params: Params = Params()) -> DataFrame:
-    """One row per month observed in either fact (no gap filling)."""
-    dates = hotel.select("date").unionByName(intl.select("date")).distinct()
+def build_dim_date(facts: list[DataFrame], params: Params = Params()) -> DataFrame:
+    """One row per month observed in any of the facts (no gap filling)."""
+    dates = reduce(DataFrame.unionByName, [fact.select("date") for fact in facts]).distinct()
     m = F.month("date")
     return dates.select(
         "date",

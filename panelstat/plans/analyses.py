@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelstat.config import DOMESTIC, INTERNATIONAL, MONTH_NAMES, Params
+from panelstat.config import ALL_GUESTS, DOMESTIC, HOTEL_BLANK_REGION_LABEL, INTERNATIONAL, MONTH_NAMES, Params
 from panelstat.functions.numeric import dsum, growth_pct, pct, round_half_up, safe_div
 from panelstat.operators.panel import attach_national, global_rank, nights, with_calendar, year_in
+from panelstat.operators.star import season
 
 P = Params()
 
@@ -70,7 +71,7 @@ def recovery_index(hotel: DataFrame, params: Params = P) -> DataFrame:
     first = Window.partitionBy("region").orderBy("year")
     return yearly.select(
         "region", "year",
-        round_half_up(pct(F.col("nights"), F.first("nights").over(first)), 1).alias("nights_index_2019"),
+        round_half_up(pct(F.col("nights"), F.first("nights").over(first)), 1).alias(f"nights_index_{params.recovery_years[0]}"),
     ).orderBy("region", "year")
 
 
@@ -89,7 +90,7 @@ def volume_vs_value(intl: DataFrame, params: Params = P) -> DataFrame:
 
 def guest_mix(hotel: DataFrame, params: Params = P) -> DataFrame:
     """Domestic versus international guests per region in one year."""
-    rows = with_calendar(hotel).where((F.col("year") == params.year) & (F.col("market") != "All guests"))
+    rows = with_calendar(hotel).where((F.col("year") == params.year) & (F.col("market") != ALL_GUESTS))
     agg = rows.groupBy("region", "market").agg(
         dsum("overnight_stays").alias("n"), dsum("travellers").alias("g")
     )
@@ -133,8 +134,8 @@ def growth_by_month(hotel: DataFrame, params: Params = P) -> DataFrame:
     return agg.select(
         "region", "month",
         F.element_at(names, F.col("month")).alias("month_name"),
-        F.col("nb").alias("nights_2019"),
-        F.col("ny").alias("nights_2025"),
+        F.col("nb").alias(f"nights_{b}"),
+        F.col("ny").alias(f"nights_{y}"),
         round_half_up(growth_pct(F.col("ny"), F.col("nb")), 1).alias("growth_pct"),
     ).orderBy("region", "month")
 
@@ -284,7 +285,7 @@ def kpi_summary(hotel: DataFrame, intl: DataFrame, params: Params = P) -> DataFr
     b, y = params.base_year, params.year
     h = with_calendar(hotel).where(F.col("year").isin(b, y))
     peak = F.col("month").isin(list(params.peak_months))
-    allg = F.col("market") == "All guests"
+    allg = F.col("market") == ALL_GUESTS
 
     def hs(year: int, cond=None, market=allg):
         c = (F.col("year") == year) & market
@@ -360,3 +361,49 @@ def yearly_intl(intl: DataFrame) -> DataFrame:
         dsum("tourists").alias("tourists"), dsum("spend_meur").alias("spend_meur"),
         F.count(F.lit(1)).alias("months"),
     )
+
+
+def province_breakdown(observations: DataFrame, hotel: DataFrame, region_map: DataFrame, params: Params = P) -> DataFrame:
+    """Each province's all-guests nights per year, with their peak share, their share of the
+    region's own published nights and their growth on the base year (unrounded).
+
+    Observations are added up by label before the recode list is joined, so a
+    region with very many province lines is spread over all tasks."""
+    kept = observations.where(
+        F.col("province").isNotNull() & (F.col("metric") == "Pernoctaciones") & F.col("residence").isNull()
+        & (F.col("freq") == "month") & F.col("date").isNotNull()
+    ).select(F.coalesce("region", F.lit(HOTEL_BLANK_REGION_LABEL)).alias("label"), "province", F.year("date").alias("year"),
+             F.month("date").isin(list(params.peak_months)).alias("peak"), F.coalesce("value", F.lit(0.0)).alias("value"))
+    labels = kept.groupBy("label", "province", "year").agg(
+        dsum("value").alias("nights"), dsum(F.when(F.col("peak"), F.col("value"))).alias("peak_nights"))
+    yearly = labels.join(region_map.select("label", "region"), "label").groupBy("region", "province", "year").agg(
+        dsum("nights").alias("nights"), dsum("peak_nights").alias("peak_nights"))
+    whole = nights(hotel).groupBy("region", "year").agg(dsum("nights").alias("region_nights"))
+    base = F.max(F.when(F.col("year") == params.base_year, F.col("nights"))).over(Window.partitionBy("region", "province"))
+    return yearly.withColumn("base", base).join(whole, ["region", "year"], "left").select(
+        "region", "province", "year", "nights",
+        pct(F.col("peak_nights"), F.col("nights")).alias("peak_share_pct"),
+        pct(F.col("nights"), F.col("region_nights")).alias("share_of_region_pct"),
+        growth_pct(F.col("nights"), F.col("base")).alias("growth_pct"),
+    )
+
+
+def year_pair_comparison(panel: DataFrame, years: DataFrame) -> DataFrame:
+    """Change of nights, tourists and spend between any two selectable years of a region, for
+    the whole year and for each season (unrounded).
+
+    ``panel`` has one row per region and month, ``years`` tells which years are
+    ``selectable``. Pairs are built from yearly sums, of which a region has one
+    per calendar year and season."""
+    seasons = F.explode(F.array(F.lit("All year"), season(F.month("date")))).alias("season")
+    rows = panel.select("region", F.year("date").alias("year"), seasons, "nights", "tourists", "spend_meur")
+    rows = rows.join(years.where(F.col("selectable")).select("region", "year"), ["region", "year"], "left_semi")
+    sums = rows.groupBy("region", "season", "year").agg(*[dsum(c).alias(c) for c in ("nights", "tourists", "spend_meur")])
+    base = sums.select("region", "season", F.col("year").alias("base_year"), F.col("nights").alias("nights_base"),
+                       F.col("tourists").alias("tourists_base"), F.col("spend_meur").alias("spend_base"))
+    return sums.join(base, ["region", "season"]).where(F.col("base_year") < F.col("year")).select(
+        "region", "base_year", "year", "season", "nights_base", "nights",
+        growth_pct(F.col("nights"), F.col("nights_base")).alias("nights_growth_pct"),
+        growth_pct(F.col("tourists"), F.col("tourists_base")).alias("tourists_growth_pct"),
+        growth_pct(F.col("spend_meur"), F.col("spend_base")).alias("spend_growth_pct"),
+    )

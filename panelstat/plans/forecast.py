@@ -156,3 +156,32 @@ def backtest(split: DataFrame, naive: DataFrame, hw: DataFrame, params: Params =
     out = out.withColumn("hw_mape", hw_mape)
     return out.select(*SERIES, F.col("train_months").cast("bigint"), "status", "naive_mape",
                       "hw_mape", best.alias("best_model"))
+
+
+def _refit(pdf: pd.DataFrame, m: int) -> pd.DataFrame:
+    """Forecasts of one series for the season after its last month."""
+    pdf = pdf.sort_values("date")
+    after = pd.date_range(pdf["date"].iloc[-1], periods=m + 1, freq="MS")[1:]
+    values = np.exp(fit_damped_additive(np.log(pdf["value"].to_numpy(dtype=float)), m, m))
+    return pd.DataFrame({"region": pdf["region"].iloc[0], "market": pdf["market"].iloc[0], "date": after.date, "smoothed": values})
+
+
+def next_season(regular: DataFrame, scores: DataFrame, params: Params = P) -> DataFrame:
+    """Forecasts of the months after each series ends, by the model that its backtest (see
+    ``backtest``) keeps: the value a season earlier, or Holt-Winters fitted to all months."""
+    m = params.season_length
+    last = regular.groupBy(*SERIES).agg(F.max("date").alias("last"))
+    ahead = F.sequence(F.add_months("last", 1), F.add_months("last", m), F.expr("interval 1 month"))
+    months = last.select(*SERIES, F.explode(ahead).alias("date"))
+    before = regular.where(F.col("value") > 0).select(*SERIES, F.add_months("date", m).alias("date"), F.col("value").alias("baseline"))
+    method = scores.select(*SERIES, F.coalesce("best_model", F.lit("seasonal_naive")).alias("method"))
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    fitted = (
+        regular.where(F.col("date") >= F.lit(params.forecast_start).cast("date"))
+        .join(method.where(F.col("method") == "holt_winters"), SERIES, "left_semi")
+        .groupBy(*SERIES).applyInPandas(lambda pdf: _refit(pdf, m), "region string, market string, date date, smoothed double")
+    )
+    out = months.join(before, [*SERIES, "date"], "left").join(method, SERIES, "left").join(fitted, [*SERIES, "date"], "left")
+    chosen = F.coalesce("method", F.lit("seasonal_naive"))
+    forecast = F.when(chosen == "holt_winters", F.col("smoothed")).otherwise(F.col("baseline"))
+    return out.select(*SERIES, "date", "baseline", chosen.alias("method"), forecast.alias("forecast"))

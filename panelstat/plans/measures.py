@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstat.config import ALL_GUESTS, INTERNATIONAL, NATIONAL_TOTAL, SEASON_PEAK, Params
-from panelstat.functions.numeric import safe_div
+from panelstat.functions.numeric import dsum, safe_div
 from panelstat.operators.panel import attach_national
 from panelstat.operators.star import month_name
 
@@ -151,6 +151,54 @@ def evaluate(hotel_view: DataFrame, intl_view: DataFrame, grain: list[str],
     return out.select(*grain, *measures)
 
 
+def evaluate_grains(hotel_view: DataFrame, intl_view: DataFrame, dim_date: DataFrame, months: tuple[int, ...],
+                    region: str, params: Params = P) -> DataFrame:
+    """All measures per region at year, season and month grain, for all months and for
+    ``months`` only, and the same once more for ``region`` alone: the pages of a report.
+
+    Both facts become one row per region and month, which are added up to every
+    grain at once. Comparisons with other rows of the region (its base year, its
+    whole year) are windows over those sums."""
+    market = lambda name, column: F.when(F.col("market") == name, F.col(column))
+    hotel = hotel_view.groupBy("region", "date").agg(
+        F.sum(market(ALL_GUESTS, "overnight_stays")).alias("nights"), F.sum(market(ALL_GUESTS, "travellers")).alias("guests"),
+        F.sum(market(INTERNATIONAL, "overnight_stays")).alias("foreign"))
+    here = hotel.withColumn("here", F.lit(True)).unionByName(
+        intl_view.select("region", "date", "tourists", F.col("spend_meur").alias("spend"), F.lit(True).alias("here")), True)
+    # A month's nights also count as the earlier nights of the month a year later.
+    later = hotel.select("region", F.add_months("date", 12).alias("date"), F.col("nights").alias("earlier"))
+    rows = here.unionByName(later, True).join(F.broadcast(dim_date.select("date", "year", "month", "month_name", "season")), "date")
+    cell = lambda grain, member, only: F.struct(F.lit(grain).alias("grain"), member.alias("member"), F.lit(only).alias("only"))
+    cells = lambda only: F.array(cell("year", F.lit("all"), only), cell("season", F.col("season"), only), cell("month", F.col("month_name"), only))
+    chosen = F.when(F.col("month").isin(list(months)), F.concat(cells(False), cells(True))).otherwise(cells(False))
+    rows = rows.withColumn("cell", F.explode(chosen)).select("*", "cell.*")
+    peak = F.when(F.col("season") == SEASON_PEAK, F.col("nights"))
+    sums = rows.groupBy("region", "grain", "only", "year", "member").agg(
+        F.max("here").alias("here"), dsum(peak).alias("peak"),
+        *[dsum(c).alias(c) for c in ("nights", "guests", "foreign", "earlier", "tourists", "spend")])
+
+    of_year = lambda column, *keys: F.max(F.when(F.col("grain") == "year", column)).over(Window.partitionBy("region", "year", *keys))
+    base = F.max(F.when(F.col("year") == params.base_year, F.col("nights"))).over(Window.partitionBy("region", "grain", "only", "member"))
+    found = sums.withColumns({
+        "base": base,
+        "year_nights": of_year(F.when(~F.col("only"), F.col("nights"))),
+        "peak": F.when(F.col("grain") == "season", of_year(F.col("peak"), "only")).otherwise(F.col("peak")),
+    }).where("here")
+    found = attach_national(found, ["grain", "only", "year", "member"], {"nights": "national"})
+    named = F.when(F.col("only"), F.array(F.lit("months"), F.lit("both"))).otherwise(F.array(F.lit("none"), F.lit("region")))
+    found = found.withColumn("filters", F.explode(F.when(F.col("region") == region, named).otherwise(F.slice(named, 1, 1))))
+    n = F.col("nights")
+    return found.select(
+        "grain", "filters", "region", "year", "member", n.alias("hotel_nights"), F.col("guests").alias("hotel_guests"),
+        safe_div(n, F.col("guests")).alias("avg_nights_per_guest"), safe_div(F.col("foreign"), n).alias("international_share"),
+        F.col("base").alias("nights_base"), (safe_div(n, F.col("base")) - 1).alias("growth_vs_base"),
+        F.col("earlier").alias("nights_py"), safe_div(n - F.col("earlier"), F.col("earlier")).alias("yoy"),
+        safe_div(F.col("peak"), F.col("year_nights")).alias("peak_share"), safe_div(n, F.col("year_nights")).alias("share_of_year"),
+        F.col("tourists").alias("intl_tourists"), F.col("spend").alias("intl_spend_meur"),
+        safe_div(F.col("spend") * 1e6, F.col("tourists")).alias("spend_per_tourist_eur"), safe_div(n, F.col("national")).alias("share_of_national"),
+    )
+
+
 # Fixed-grain measures --------------------------------------------------------
 
 def _nights(hotel_view: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelstat.config import ALL_GUESTS, DOMESTIC, INTERNATIONAL, Params
-from panelstat.functions.numeric import safe_div
+from panelstat.config import ALL_GUESTS, BASE_DATA_TYPE, DOMESTIC, INTERNATIONAL, Params
+from panelstat.functions.numeric import dsum, safe_div
 from panelstat.operators.panel import with_calendar
 
 P = Params()
@@ -96,3 +96,25 @@ def yoy_all_months(hotel: DataFrame, params: Params = P) -> DataFrame:
     return out.select("region", "market", "date", "nights",
                       yoy("_pos_prev").alias("yoy_positional_pct"),
                       yoy("_cal_prev").alias("yoy_calendar_pct"))
+
+
+def reconcile_published_totals(arrivals: DataFrame, spend: DataFrame, intl: DataFrame, region_map: DataFrame) -> DataFrame:
+    """Quarterly and yearly totals of tourists and spend as published in the exports, against
+    the sum of the published months, with the relative gap (NULL when a month is lacking)."""
+    def published(rows: DataFrame, measure: str) -> DataFrame:
+        return rows.where((F.col("data_type") == BASE_DATA_TYPE) & F.col("freq").isin("quarter", "year")).select(
+            F.lit(measure).alias("measure"), F.col("region").alias("label"), "freq", "date", "value")
+
+    totals = published(arrivals, "tourists").unionByName(published(spend.where(F.col("metric") == "Gasto total"), "spend_meur"))
+    totals = totals.groupBy("measure", "label", "freq", "date").agg(F.sum("value").alias("total"), F.count("value").alias("n"))
+    keys = ["measure", "region", "freq", "date"]
+    totals = (totals.where("n > 0").join(region_map.select("label", "region"), "label")
+              .groupBy(*keys).agg((F.sum("total") / F.sum("n")).alias("published")))
+    periods = F.explode(F.array(*[F.struct(F.lit(freq).alias("freq"), F.trunc("date", freq).alias("date")) for freq in ("quarter", "year")]))
+    months = intl.select("region", periods.alias("period"), "tourists", "spend_meur").select("region", "period.*", "tourists", "spend_meur")
+    months = months.unpivot(["region", "freq", "date"], ["tourists", "spend_meur"], "measure", "value")
+    months = months.groupBy(*keys).agg(F.count("value").alias("months"), dsum("value").alias("months_sum"))
+    full = F.col("months") == F.when(F.col("freq") == "quarter", 3).otherwise(12)
+    gap = safe_div(F.abs(F.col("months_sum") - F.col("published")), F.col("published"))
+    return totals.join(months, keys, "left").select(
+        *keys, "published", F.coalesce("months", F.lit(0)).cast("bigint").alias("months"), "months_sum", F.when(full, gap).alias("gap"))

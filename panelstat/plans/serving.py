@@ -14,6 +14,7 @@ from panelstat.sources import sinks
 
 MONTHLY_TYPE = "array<struct<year:int,month:int,nights:bigint,nights_intl:bigint>>"
 INTL_TYPE = "array<struct<year:int,tourists:bigint,spend_meur:double,months:bigint>>"
+PAYLOAD_SCHEMA = f"region string, monthly {MONTHLY_TYPE}, intl {INTL_TYPE}"
 
 
 def dashboard_payload(monthly: DataFrame, yearly: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ lost executor costs at most one stage and no long lineage is recomputed:
    ``fact_hotel``, ``fact_international`` (also as comma-separated text).
 6. ``rejected``: every data line that reaches no fact, with its reason.
 
-All tables of one run go into a new version folder that is committed last.
+All tables of one run go into a new version folder that is committed last. A
+landing folder may lack line tables or the recode list; what is made from them
+is then left out, and jobs that need it say which table is missing.
 """
 
 from __future__ import annotations
@@ -30,9 +32,13 @@ from panelstat.config import Params
 from panelstat.operators import conform, landings, parse, star
 from panelstat.session import apply_conf, work_dir
 from panelstat.sources import sinks
-from panelstat.sources.raw import read_landing
+from panelstat.sources.raw import LINE_TABLES, read_landing
 
 EXPORTS = ("hotel", "arrivals", "spend")
+# Tables of a landing folder, and those that each fact is made from.
+TABLES = ("deliveries", *LINE_TABLES.values(), "region_map")
+HOTEL = ("deliveries", "hotel_lines", "region_map")
+INTERNATIONAL = ("deliveries", "arrival_lines", "spend_lines", "region_map")
 PARSED_SCHEMA = (
     "source_file string, line_no int, region string, province string, metric string, residence string, "
     "data_type string, period string, value double, delivery_id bigint, value_cell string, cells int, "
@@ -66,10 +72,13 @@ class Warehouse:
         return self.table("current_files")
 
     # Parsed lines
+    def all_parsed(self) -> DataFrame:
+        """Every data line of every layout."""
+        return self.spark.read.schema(PARSED_SCHEMA).parquet(f"{self.path}/parsed")
+
     def parsed(self, export: str) -> DataFrame:
         """Every data line of one layout (the table is partitioned by layout)."""
-        rows = self.spark.read.schema(PARSED_SCHEMA).parquet(f"{self.path}/parsed").where(
-            F.col("export") == export)
+        rows = self.all_parsed().where(F.col("export") == export)
         return rows.select(*parse.OBSERVATION_COLUMNS[export], "delivery_id", "value_cell", "cells",
                            "header_cells", "well_formed")
 
@@ -110,12 +119,13 @@ def _with_year(df: DataFrame) -> DataFrame:
 
 
 def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params = Params(),
-           inputs: str | None = None) -> Warehouse:
-    """Run the whole ingest over ``landing_dir`` and publish a new version in
+           inputs: str | None = None, tables: tuple[str, ...] = TABLES) -> Warehouse:
+    """Run the whole ingest over ``tables`` of ``landing_dir`` and publish a new version in
     ``out_dir``; returns the committed version. ``inputs`` (a signature of the
     landing zone) is recorded with the commit."""
     apply_conf(spark)
-    landing = read_landing(spark, landing_dir)
+    landing = read_landing(spark, landing_dir, tuple(e for e in EXPORTS if LINE_TABLES[e] in tables),
+                           "region_map" in tables)
     v = sinks.new_version(out_dir)
     wh = Warehouse(spark, v)
 
@@ -127,41 +137,41 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params =
 
     split = parse.split_lines(landing.all_lines(), readable)
     sinks.write_table(parse.parse_cells(split), f"{v}/parsed", partition_by=["export"])
-    bad_lines = spark.read.schema(PARSED_SCHEMA).parquet(f"{v}/parsed").where(
-        ~F.col("well_formed")).select(*parse.QUARANTINE_COLUMNS)
-    sinks.write_table(bad_lines, f"{v}/quarantined_lines")
+    sinks.write_table(wh.all_parsed().where(~F.col("well_formed")).select(*parse.QUARANTINE_COLUMNS),
+                      f"{v}/quarantined_lines")
+    counts = _write_star(wh, landing.region_map, params, tables) if "region_map" in tables else {}
+    sinks.commit(spark, v, counts, inputs)
+    return wh
 
+
+def _write_star(wh: Warehouse, region_map: DataFrame, params: Params, tables: tuple[str, ...]) -> dict[str, int]:
+    """Write the facts, the star schema and the rejected lines; returns the row count of each star table."""
+    v, facts = wh.path, []
     # The conformed facts are partitioned by year: reports filter on years,
     # and a year filter then reads only those folders.
-    hotel = conform.conform_hotel(wh.observations("hotel"), landing.region_map)
-    sinks.write_table(_with_year(hotel), f"{v}/conform_hotel", partition_by=["year"])
-    intl = conform.conform_international(
-        wh.observations("arrivals"), wh.observations("spend"), landing.region_map
-    )
-    sinks.write_table(_with_year(intl), f"{v}/conform_international", partition_by=["year"])
-    hotel, intl = wh.conform_hotel(), wh.conform_international()
-
-    sinks.write_table(star.build_dim_date(hotel, intl, params), f"{v}/dim_date")
-    sinks.write_table(star.build_dim_region(landing.region_map, spark), f"{v}/dim_region")
-    sinks.write_table(star.build_dim_market(spark), f"{v}/dim_market")
-    dim_region = wh.table("dim_region")
-    sinks.write_table(
-        star.key_hotel(hotel, dim_region).sortWithinPartitions("date_key", "region_key"),
-        f"{v}/fact_hotel",
-    )
-    sinks.write_table(
-        star.key_international(intl, dim_region).sortWithinPartitions("date_key", "region_key"),
-        f"{v}/fact_international",
-    )
-    for name in STAR_TABLES:
+    if set(HOTEL) <= set(tables):
+        hotel = conform.conform_hotel(wh.observations("hotel"), region_map)
+        sinks.write_table(_with_year(hotel), f"{v}/conform_hotel", partition_by=["year"])
+        facts.append(("fact_hotel", wh.conform_hotel(), star.key_hotel))
+    if set(INTERNATIONAL) <= set(tables):
+        intl = conform.conform_international(wh.observations("arrivals"), wh.observations("spend"), region_map)
+        sinks.write_table(_with_year(intl), f"{v}/conform_international", partition_by=["year"])
+        facts.append(("fact_international", wh.conform_international(), star.key_international))
+
+    sinks.write_table(star.build_dim_region(region_map, wh.spark), f"{v}/dim_region")
+    sinks.write_table(star.build_dim_market(wh.spark), f"{v}/dim_market")
+    written = ["dim_region", "dim_market"]
+    if facts:
+        sinks.write_table(star.build_dim_date([fact for _, fact, _ in facts], params), f"{v}/dim_date")
+        written.append("dim_date")
+    for name, fact, keyed in facts:
+        rows = keyed(fact, wh.table("dim_region")).sortWithinPartitions("date_key", "region_key")
+        sinks.write_table(rows, f"{v}/{name}")
+        written.append(name)
+    for name in written:
         sinks.write_table(wh.table(name), f"{v}/csv/{name}", fmt="csv")
-
-    parsed = {e: wh.parsed(e) for e in EXPORTS}
-    sinks.write_table(parse.rejected_lines(parsed, landing.region_map), f"{v}/rejected")
-
-    counts = {name: wh.table(name).count() for name in STAR_TABLES}
-    sinks.commit(spark, v, counts, inputs)
-    return wh
+    sinks.write_table(parse.rejected_lines(wh.all_parsed(), region_map), f"{v}/rejected")
+    return {name: wh.table(name).count() for name in STAR_TABLES if name in written}
 
 
 # Warehouses built in this session, by landing folder and input fingerprint.
@@ -178,38 +188,50 @@ RULES_VERSION = 2
 REUSE_SETTING = "panelstat.reuseResults"
 
 
-def fingerprint(spark: SparkSession, landing_dir: str, params: Params = Params()) -> str:
-    """A signature of path, size and modification time of every landing file,
-    of the parameters and of the rules. One job over file metadata; no data is
-    read. A rewrite that keeps a file's size and time goes unnoticed."""
+def _inspect(spark: SparkSession, landing_dir: str, params: Params) -> tuple[str, tuple[str, ...]]:
+    """The signature (see ``fingerprint``) and the tables of a landing folder."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
         .load(landing_dir)
         .where(F.col("path").rlike(_LANDING_FILES))
-        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files"))
+        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("files"),
+             F.collect_set(F.regexp_extract("path", _LANDING_FILES, 1)).alias("tables"))
         .first()
     )
-    parts = [landing_dir.rstrip("/"), str(files.n), str(files.files), repr(params), str(RULES_VERSION)]
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    used = (params.disruption_start, params.disruption_end)
+    parts = [landing_dir.rstrip("/"), str(files.n), str(files.files), repr(used), str(RULES_VERSION)]
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16], tuple(t for t in TABLES if t in files.tables)
+
+
+def fingerprint(spark: SparkSession, landing_dir: str, params: Params = Params()) -> str:
+    """A signature of path, size and modification time of every landing file,
+    of the parameters that the tables depend on and of the rules. One job over file metadata; no data is
+    read. A rewrite that keeps a file's size and time goes unnoticed."""
+    return _inspect(spark, landing_dir, params)[0]
 
 
-def warehouse_for(spark: SparkSession, landing_dir: str, params: Params = Params()) -> Warehouse:
+def warehouse_for(spark: SparkSession, landing_dir: str, params: Params = Params(),
+                  needed: tuple[str, ...] = TABLES) -> Warehouse:
     """The published warehouse of ``landing_dir`` in this session's shared
     work folder, built on first use and rebuilt when the landing zone or the
-    parameters change."""
-    key = (landing_dir.rstrip("/"), fingerprint(spark, landing_dir, params))
+    parameters change. The folder must hold the tables ``needed``."""
+    signature, tables = _inspect(spark, landing_dir, params)
+    missing = [name for name in needed if name not in tables]
+    if missing:
+        raise FileNotFoundError(f"{landing_dir} lacks {', '.join(missing)}")
+    key = (landing_dir.rstrip("/"), signature)
     path = _BUILT.get(key)
     if path is None:
         digest = hashlib.sha1(key[0].encode()).hexdigest()[:12]
         out = f"{work_dir(spark)}/warehouse/{digest}"
         reuse = spark.conf.get(REUSE_SETTING, "false") == "true"
         latest = sinks.latest_version(spark, out) if reuse else None
-        if latest is not None and sinks.committed_inputs(spark, latest) == key[1]:
+        if latest is not None and sinks.committed_inputs(spark, latest) == signature:
             path = latest
         else:
-            path = ingest(spark, landing_dir, out, params, inputs=key[1]).path
+            path = ingest(spark, landing_dir, out, params, signature, tables).path
         _BUILT[key] = path
     return Warehouse(spark, path)
 

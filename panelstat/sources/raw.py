@@ -51,11 +51,11 @@ def _read(spark: SparkSession, base: str, name: str, schema: T.StructType) -> Da
 
 @dataclass(frozen=True)
 class Landing:
-    """The raw inputs of one landing zone."""
+    """The raw inputs of one landing zone: deliveries of the layouts whose lines are there."""
 
     deliveries: DataFrame
     lines: dict[str, DataFrame]
-    region_map: DataFrame
+    region_map: DataFrame | None
 
     def all_lines(self) -> DataFrame:
         """Every landed line of every export, tagged with the export name."""
@@ -66,10 +66,18 @@ class Landing:
         return out
 
 
-def read_landing(spark: SparkSession, base: str, exports: tuple[str, ...] = ("hotel", "arrivals", "spend")) -> Landing:
-    """Read the manifest, the line tables of ``exports`` and the recode list."""
+def read_landing(spark: SparkSession, base: str, exports: tuple[str, ...] = tuple(LINE_TABLES), recodes: bool = True) -> Landing:
+    """Read the manifest, the line tables of ``exports`` and, with ``recodes``, the recode list."""
+    deliveries = _read(spark, base, "deliveries", DELIVERIES_SCHEMA)
+    if len(exports) < len(LINE_TABLES):
+        deliveries = deliveries.where(F.col("export").isin(list(exports)))
     return Landing(
-        deliveries=_read(spark, base, "deliveries", DELIVERIES_SCHEMA),
+        deliveries=deliveries,
         lines={e: _read(spark, base, LINE_TABLES[e], LINES_SCHEMA) for e in exports},
-        region_map=_read(spark, base, "region_map", REGION_MAP_SCHEMA),
+        region_map=_read(spark, base, "region_map", REGION_MAP_SCHEMA) if recodes else None,
     )
+
+
+def read_region_map(spark: SparkSession, base: str) -> DataFrame:
+    """The recode list of published regions."""
+    return _read(spark, base, "region_map", REGION_MAP_SCHEMA)

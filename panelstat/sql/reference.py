@@ -605,3 +605,112 @@ SELECT d.date_key, r.region_key,
        CAST(CASE c.market WHEN 'All guests' THEN 1 WHEN 'Domestic (Spain)' THEN 2 ELSE 3 END AS INTEGER) AS market_key,
        c.travellers, c.overnight_stays
 FROM conform_hotel c JOIN dim_date d ON d.date = c.date JOIN dim_region r ON r.region = c.region"""
+
+QUERIES["province_breakdown"] = f"""
+WITH p AS (
+  SELECT m.region, o.province, CAST(year(o.date) AS INTEGER) AS year, sum(coalesce(o.value, 0)) AS nights,
+         sum(CASE WHEN month(o.date) BETWEEN 6 AND 9 THEN coalesce(o.value, 0) END) AS peak
+  FROM obs_hotel o JOIN region_map m ON m.label = coalesce(o.region, 'Total Nacional')
+  WHERE o.well_formed AND o.province IS NOT NULL AND o.metric = 'Pernoctaciones' AND o.residence IS NULL
+    AND o.freq = 'month' AND o.date IS NOT NULL
+  GROUP BY ALL),
+w AS (SELECT region, year, sum(nights) AS nights FROM nights GROUP BY region, year)
+SELECT p.region, p.province, p.year, p.nights, {_div("100 * p.peak", "p.nights")} AS peak_share_pct,
+       {_div("100 * p.nights", "w.nights")} AS share_of_region_pct, 100 * ({_div("p.nights", "b.nights")} - 1) AS growth_pct
+FROM p LEFT JOIN w ON w.region = p.region AND w.year = p.year
+LEFT JOIN p b ON b.region = p.region AND b.province = p.province AND b.year = 2019"""
+
+QUERIES["year_pair_comparison"] = f"""
+WITH panel AS (
+  SELECT region, date, max(nights) AS nights, max(tourists) AS tourists, max(spend_meur) AS spend FROM (
+    SELECT region, date, nights, NULL AS tourists, NULL AS spend_meur FROM nights
+    UNION ALL SELECT region, date, NULL, tourists, spend_meur FROM conform_international) GROUP BY region, date),
+offered AS (SELECT region, year FROM nights WHERE year NOT IN (2020, 2021) GROUP BY region, year HAVING count(*) = 12),
+s AS (
+  SELECT p.region, o.year, t.season, sum(p.nights) AS n, sum(p.tourists) AS t, sum(p.spend) AS s
+  FROM panel p JOIN offered o ON o.region = p.region AND o.year = year(p.date) JOIN dim_date d ON d.date = p.date
+  JOIN (SELECT DISTINCT season FROM dim_date UNION ALL SELECT 'All year') t ON t.season IN (d.season, 'All year')
+  GROUP BY ALL)
+SELECT a.region, a.year AS base_year, b.year, a.season, a.n AS nights_base, b.n AS nights,
+       100 * ({_div("b.n", "a.n")} - 1) AS nights_growth_pct, 100 * ({_div("b.t", "a.t")} - 1) AS tourists_growth_pct,
+       100 * ({_div("b.s", "a.s")} - 1) AS spend_growth_pct
+FROM s a JOIN s b ON b.region = a.region AND b.season = a.season AND a.year < b.year"""
+
+QUERIES["reconcile_published_totals"] = f"""
+WITH o AS (
+  SELECT 'tourists' AS measure, region, data_type, freq, date, value FROM obs_arrivals WHERE well_formed
+  UNION ALL SELECT 'spend_meur', region, data_type, freq, date, value FROM obs_spend
+  WHERE well_formed AND metric = 'Gasto total'),
+t AS (
+  SELECT o.measure, m.region, o.freq, o.date, avg(o.value) AS published FROM o JOIN region_map m ON m.label = o.region
+  WHERE o.data_type = 'Dato base' AND o.freq IN ('quarter', 'year') AND o.value IS NOT NULL GROUP BY ALL),
+v AS (
+  SELECT 'tourists' AS measure, region, date, tourists AS value FROM conform_international
+  UNION ALL SELECT 'spend_meur', region, date, spend_meur FROM conform_international),
+s AS (
+  SELECT t.measure, t.region, t.freq, t.date, t.published, count(v.value) AS months, sum(v.value) AS months_sum
+  FROM t LEFT JOIN v ON v.measure = t.measure AND v.region = t.region AND CAST(date_trunc(t.freq, v.date) AS DATE) = t.date
+  GROUP BY ALL)
+SELECT *, CASE WHEN months = CASE freq WHEN 'year' THEN 12 ELSE 3 END
+               THEN {_div("abs(months_sum - published)", "published")} END AS gap FROM s"""
+
+# The same tables as PRELUDE makes, from the oldest complete landing of every file.
+_FIRST = PRELUDE.replace("received_at DESC, delivery_id DESC", "received_at, delivery_id")
+
+
+def _figures(prelude: str) -> str:
+    """Every measure of both facts, one figure a row."""
+    parts = [f"SELECT '{m}' AS measure, region, market, date, {m} AS v FROM conform_hotel"
+             for m in ("travellers", "overnight_stays")]
+    parts += [f"SELECT '{m}', region, 'International', date, {m} FROM conform_international" for m in
+              ("tourists", "spend_meur", "spend_per_tourist_eur", "spend_per_day_eur", "avg_stay_days")]
+    return f"({prelude} {' UNION ALL '.join(parts)})"
+
+
+QUERIES["fact_revisions"] = f"""
+SELECT * FROM (
+  SELECT coalesce(a.measure, b.measure) AS measure, coalesce(a.region, b.region) AS region,
+         coalesce(a.market, b.market) AS market, coalesce(a.date, b.date) AS date,
+         a.v AS first_value, b.v AS current_value, 100 * ({_div("b.v", "a.v")} - 1) AS change_pct
+  FROM {_figures(_FIRST)} a FULL JOIN {_figures("")} b
+    ON a.measure = b.measure AND a.region = b.region AND a.market = b.market AND a.date = b.date)
+WHERE (first_value IS NULL) <> (current_value IS NULL)
+   OR abs(first_value - current_value) > 1e-9 * greatest(abs(first_value), abs(current_value))"""
+
+QUERIES["measure_under_filters_grains"] = f"""
+WITH cells AS (
+  SELECT d.date, d.year, g.grain, f.filters,
+         CASE g.grain WHEN 'year' THEN 'all' WHEN 'season' THEN d.season ELSE d.month_name END AS member
+  FROM dim_date d, (VALUES ('year'), ('season'), ('month')) g(grain),
+       (VALUES ('none'), ('region'), ('months'), ('both')) f(filters)
+  WHERE f.filters IN ('none', 'region') OR d.month BETWEEN 5 AND 8),
+hm AS (
+  SELECT region, date, month(date) AS month, max(CASE WHEN market = 'All guests' THEN overnight_stays END) AS n,
+         max(CASE WHEN market = 'All guests' THEN travellers END) AS g,
+         max(CASE WHEN market = 'International' THEN overnight_stays END) AS i
+  FROM conform_hotel GROUP BY region, date),
+h AS (SELECT c.grain, c.filters, m.region, c.year, c.member, sum(n) AS n, sum(g) AS g, sum(i) AS i
+      FROM hm m JOIN cells c ON c.date = m.date GROUP BY ALL),
+t AS (SELECT c.grain, c.filters, m.region, c.year, c.member, sum(tourists) AS t, sum(spend_meur) AS s
+      FROM conform_international m JOIN cells c ON c.date = m.date GROUP BY ALL),
+py AS (SELECT c.grain, c.filters, m.region, c.year, c.member, sum(n) AS py
+       FROM hm m JOIN cells c ON m.date = c.date - INTERVAL 12 MONTH GROUP BY ALL),
+pk AS (SELECT c.grain, c.filters, m.region, c.year, CASE c.grain WHEN 'month' THEN c.member END AS member, sum(n) AS pk
+       FROM hm m JOIN cells c ON c.date = m.date WHERE m.month BETWEEN 6 AND 9 GROUP BY ALL),
+yn AS (SELECT region, CAST(year(date) AS INTEGER) AS year, sum(n) AS yn FROM hm GROUP BY ALL),
+k AS (SELECT grain, filters, region, year, member FROM h UNION SELECT grain, filters, region, year, member FROM t)
+SELECT k.grain, k.filters, k.region, k.year, k.member, h.n AS hotel_nights, h.g AS hotel_guests,
+       {_div("h.n", "h.g")} AS avg_nights_per_guest, {_div("h.i", "h.n")} AS international_share,
+       b.n AS nights_base, {_div("h.n", "b.n")} - 1 AS growth_vs_base, py.py AS nights_py, {_div("h.n - py.py", "py.py")} AS yoy,
+       {_div("pk.pk", "yn.yn")} AS peak_share, {_div("h.n", "yn.yn")} AS share_of_year,
+       t.t AS intl_tourists, t.s AS intl_spend_meur, {_div("1e6 * t.s", "t.t")} AS spend_per_tourist_eur,
+       {_div("h.n", "nat.n")} AS share_of_national
+FROM k LEFT JOIN h USING (grain, filters, region, year, member) LEFT JOIN t USING (grain, filters, region, year, member)
+LEFT JOIN py USING (grain, filters, region, year, member)
+LEFT JOIN h b ON b.grain = k.grain AND b.filters = k.filters AND b.region = k.region AND b.member = k.member AND b.year = 2019
+LEFT JOIN pk ON pk.grain = k.grain AND pk.filters = k.filters AND pk.region = k.region AND pk.year = k.year
+            AND (k.grain <> 'month' OR pk.member = k.member)
+LEFT JOIN yn ON yn.region = k.region AND yn.year = k.year
+LEFT JOIN h nat ON nat.grain = k.grain AND nat.filters = k.filters AND nat.region = 'National total'
+               AND nat.year = k.year AND nat.member = k.member
+WHERE k.filters IN ('none', 'months') OR k.region = 'Sierra Alta'"""

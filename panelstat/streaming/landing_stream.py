@@ -126,7 +126,7 @@ class LandingState:
         """Calendar rows of every month the hotel fact has received; each
         batch adds the months its new cells bring."""
         months = self._read("dim_date", "date date, batch_id bigint").select("date").distinct()
-        return star.build_dim_date(months, months.limit(0))
+        return star.build_dim_date([months])
 
     # One micro-batch
     def apply(self, batch: DataFrame, batch_id: int) -> None:
