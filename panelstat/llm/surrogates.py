@@ -30,13 +30,15 @@ OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 KINDS = {
     "email": r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}@[A-Za-z0-9](?:[A-Za-z0-9.-]{0,252}[A-Za-z0-9])?\.[A-Za-z]{2,24}",
     "address": rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])",
-    "secret": r"(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:sk|pk|ghp|gho|xox[abp]|AKIA)[-_A-Za-z0-9]{16,128})(?![A-Za-z0-9])",
+    "secret": r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|(?:sk|pk|ghp|gho|xox[abp]|AKIA)[-_A-Za-z0-9]{16,}+)(?![A-Za-z0-9])",
     "account": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
     "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?![0-9])|\+[0-9](?:[ .-]?[0-9]){7,13}(?![0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "name": rf"(?:{TITLES})\.? \p{{Lu}}\p{{L}}+(?:[ -]\p{{Lu}}\p{{L}}+){{0,2}}",
 }
+#: A name has any number of words; it ends where other personal data or the next title begins.
+WORD = rf"(?!(?:{TITLES})\.? |{KINDS['email']}|{KINDS['secret']}|{KINDS['account']})\p{{Lu}}\p{{L}}++"
+KINDS["name"] = rf"(?:{TITLES})\.? {WORD}(?:[ -]{WORD})*+"
 #: Personal data starts where no letter or digit stands before.
 PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
 #: Letters that may stand for each other; each is replaced by another of its group.
@@ -45,6 +47,8 @@ GROUPS = [
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 ]
 DIGITS = GROUPS[:1]
+#: Characters of a secret that are rewritten together.
+BLOCK = 128
 HEX_GROUPS = ["0123456789", "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ"]
 
 
@@ -53,7 +57,7 @@ def _drawn(key: str, *parts: Column) -> Column:
     return F.conv(F.substring(F.sha2(F.concat_ws("\x1f", F.lit(key), *parts), 256), 1, 13), 16, 10).cast("bigint")
 
 
-def _rewritten(text: Column, key: str, kind: str, groups: list[str], fixed=None) -> Column:
+def _rewritten(text: Column, key: str, kind: str | Column, groups: list[str], fixed=None) -> Column:
     """``text`` with each character moved within its group; ``fixed(text, i)`` says which stay."""
 
     def step(done: Column, i: Column) -> Column:
@@ -70,6 +74,14 @@ def _rewritten(text: Column, key: str, kind: str, groups: list[str], fixed=None)
     return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.lit(""), step)
 
 
+def _secret(text: Column, key: str) -> Column:
+    """Blocks of the text are rewritten one by one, each by what it and the block before it
+    hold, so that the work grows with the length and not with its square."""
+    blocks = F.regexp_extract_all(text, F.lit(f".{{1,{BLOCK}}}"), F.lit(0))
+    before = F.concat(F.array(F.lit("")), F.slice(blocks, F.lit(1), F.size(blocks) - 1))
+    return F.array_join(F.zip_with(blocks, before, lambda x, last: _rewritten(x, key, F.concat(F.lit("secret"), last), HEX_GROUPS)), "")
+
+
 def _check_digit(digits: Column) -> Column:
     """The digit that completes ``digits`` to a valid card number."""
     n = F.length(digits)
@@ -110,7 +122,7 @@ def surrogate(entity: Column, key: str) -> Column:
     return (
         F.when(fits("email"), F.concat(_rewritten(F.substr(entity, F.lit(1), F.length(entity) - F.length(dot)), key, "email", GROUPS), dot))
         .when(fits("address"), _address(entity, key))
-        .when(fits("secret"), _rewritten(entity, key, "secret", HEX_GROUPS))
+        .when(fits("secret"), _secret(entity, key))
         .when(fits("account"), F.concat(F.substring(entity, 1, 2), _rewritten(F.substr(entity, F.lit(3)), key, "account", GROUPS)))
         .when(fits("card"), _card(entity, key))
         .when(title != "", F.concat(title, F.array_join(F.transform(F.split(name, " "), lambda x: _rewritten(x, key, "name", GROUPS, ends)), " ")))

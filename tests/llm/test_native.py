@@ -69,3 +69,17 @@ def test_surrogates_keep_kind_form_and_identity(spark):
     assert all(r.found.different == r.found.surrogates for r in out.values())
     many = spark.range(3000).select(F.format_string("+1 (200) 555-%04d", "id").alias("text"))
     assert replace_personal_data(many, "secret").distinct().count() == 3000
+
+
+def test_long_names_and_secrets_are_replaced_to_their_end(spark):
+    # All names and keys are made up for the test.
+    secrets = ["0123456789abcdef" * 16, "sk-" + "Ab1" * 53 + "c", "0f" * 20_000]
+    texts = ["Sr. Juan Carlos García López vino", "Mr. Anna Maria Luisa Bauer Mr. Miller", "Mr. Bauer Anna.Bauer@mail.example.com", *(f"key {x} end" for x in secrets)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    out = [r.text for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"Sr\. \w{4} \w{6} \w{6} \w{5} vino", out[0]) and not re.search("Juan|Carlos|García|López", out[0])
+    assert re.fullmatch(r"Mr\. \w{4} \w{5} \w{5} \w{5} Mr\. \w{6}", out[1]) and not re.search("Bauer|Miller", out[1])
+    assert re.fullmatch(r"Mr\. \w{5} \w{4}\.\w{5}@\w{4}\.\w{7}\.com", out[2]) and not re.search("Anna|Bauer", out[2])
+    for secret, text in zip(secrets, out[3:], strict=True):
+        new = re.fullmatch(r"key (\S+) end", text)[1]
+        assert len(new) == len(secret) and all(new[i : i + 16] != secret[i : i + 16] for i in range(0, len(new) - 16, 16))
