@@ -142,11 +142,7 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", found:
     joined = F.concat(F.array_join(F.zip_with(F.slice(pieces, F.lit(1), F.size(entities)), new, lambda a, b: F.concat(a, b)), ""), F.element_at(pieces, -1))
     names = [c for c in docs.columns if c.lower() != (found or "").lower()]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(f"`{text}`").cast("string").alias("_body"))
-    # All personal data has a digit, an at sign or a title; other texts need no closer look.
-    likely = body.rlike("[0-9@]")
-    for title in TITLES.split("|"):
-        likely |= body.contains(title)
-    rows = rows.withColumn("_entities", F.when(likely, F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0))).when(body.isNotNull(), F.array().cast("array<string>")))
+    rows = rows.withColumn("_entities", F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0)))
     rows = rows.withColumn("_new", F.when(some, F.transform(entities, lambda x: surrogate(x, key))))
     out = [F.when(some, joined).otherwise(body).alias(c) if c == text else F.col(f"_row.`{c}`").alias(c) for c in names]
     if found:

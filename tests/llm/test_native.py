@@ -83,3 +83,11 @@ def test_long_names_and_secrets_are_replaced_to_their_end(spark):
     for secret, text in zip(secrets, out[3:], strict=True):
         new = re.fullmatch(r"key (\S+) end", text)[1]
         assert len(new) == len(secret) and all(new[i : i + 16] != secret[i : i + 16] for i in range(0, len(new) - 16, 16))
+
+
+def test_secrets_of_letters_only(spark):
+    # The keys are made up for the test.
+    keys = ["sk_live_abcdefghijklmnopqrst", "abcdef" * 6]
+    docs = spark.createDataFrame([(f"key {x} end{more}",) for x in keys for more in ("", " 1")], "text string")
+    out = [r.text for r in replace_personal_data(docs, "secret").collect()]
+    assert [f"{x} 1" for x in out[::2]] == out[1::2] and not any(x in text for x in keys for text in out)
