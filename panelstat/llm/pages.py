@@ -4,7 +4,9 @@ Every block of text passes points for its length and commas to the elements
 around it, fewer to farther ones and fewer the more of it is link text. The
 element with the most points holds the article; it is kept with those of its
 siblings that read like parts of the same text. Navigation, headers, footers,
-sidebars, notices, adverts, forms, reader comments and code never count.
+sidebars, notices, adverts, forms, reader comments and code never count. Where
+only a class or id tells them, it is not believed of an element that holds the
+article or most of the text.
 
 A null, empty or text-free page gives an empty text. Markup that is not closed
 or wrongly nested is read as browsers do in the common cases. Repeated pages
@@ -46,6 +48,10 @@ BESIDE_NAMES = {
     "notice", "notices", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies", "respond", "share", "sharing",
     "sidebar", "social", "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget",
 }
+#: Classes and ids of what readers wrote, which is never the article however long it is.
+READERS = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond)(?![a-z])", re.I)
+#: Where an element stands: in the text, beside it by its name, written by readers by its name, surely beside it.
+INSIDE, NAMED, READER, OUTSIDE = range(4)
 WHOLE = {"html", "body", "article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Share of the best score that a sibling needs.
@@ -57,8 +63,11 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.tags, self.parents, self.beside = ["#page"], [-1], [False]
+        self.named = [INSIDE]
         self.blocks: list[tuple[int, str, int]] = []
         self._read(html)
+        if any(self.named):
+            self._drop_named()
 
     def _read(self, html: str) -> None:
         stack, parts, linked, at = [0], [], 0, 0
@@ -117,7 +126,9 @@ class Page:
                     links = sum(self.tags[k] == "a" for k in stack)
                 self.tags.append(tag)
                 self.parents.append(stack[-1])
-                self.beside.append(self.beside[stack[-1]] or self._is_beside(tag, attributes, stack))
+                place = self._place(tag, attributes, stack)
+                self.beside.append(self.beside[stack[-1]] or place == OUTSIDE)
+                self.named.append(place % OUTSIDE)
                 stack.append(len(self.tags) - 1)
                 links += tag == "a"
         end_block()
@@ -132,18 +143,46 @@ class Page:
             if open_ not in INLINE:
                 return
 
-    def _is_beside(self, tag: str, attributes: str, stack: list[int]) -> bool:
+    def _place(self, tag: str, attributes: str, stack: list[int]) -> int:
         if tag in WHOLE and tag != "article":
-            return False
+            return INSIDE
         if tag in BESIDE:
-            return True
+            return OUTSIDE
+        place = INSIDE
         for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
             name, value = name.lower(), value.strip("\"'")
             if name == "role" and value.lower() in ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
+                return OUTSIDE
             if name in ("class", "id") and not BESIDE_NAMES.isdisjoint(x.lower() for x in NAME_PART.findall(value)):
-                return True
-        return False
+                place = max(place, READER if READERS.search(value) else NAMED)
+        if tag == "article":
+            # An article within another is a reader's comment if it is named so.
+            return READER if place == READER and any(self.tags[k] == "article" for k in stack) else INSIDE
+        return OUTSIDE if place and tag in INLINE else place
+
+    def _drop_named(self) -> None:
+        """Drop the blocks of elements that their names put beside the article, but for those
+        that hold the longest article, a main element or most of the text."""
+        count = len(self.tags)
+        by_readers, size = [False] * count, [0] * count
+        for k in range(1, count):
+            by_readers[k] = by_readers[self.parents[k]] or self.named[k] == READER
+        for element, text, linked in self.blocks:
+            size[element] += 0 if by_readers[element] else max(0, len(text) - linked)
+        for k in range(count - 1, 0, -1):
+            size[self.parents[k]] += size[k]
+        article = max((k for k in range(count) if self.tags[k] == "article" and size[k]), key=size.__getitem__, default=0)
+        around = set()
+        for k in [article, *(k for k in range(count) if self.tags[k] == "main" and size[k])]:
+            while k > 0 and k not in around:
+                around.add(k)
+                k = self.parents[k]
+        within, dropped = [article == 0] * count, [False] * count
+        for k in range(1, count):
+            within[k] = k == article or within[self.parents[k]]
+            most = self.named[k] == NAMED and within[k] and 2 * size[k] > size[article]
+            dropped[k] = dropped[self.parents[k]] or self.named[k] != INSIDE and k not in around and not most
+        self.blocks = [x for x in self.blocks if not dropped[x[0]]] or self.blocks
 
     def main_blocks(self) -> list[str]:
         """Texts of the blocks of the best container and of its kept siblings, in page order."""

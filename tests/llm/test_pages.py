@@ -17,6 +17,18 @@ def test_only_the_article_stays(around):
     assert main_text(around.format(ARTICLE)) == "A & B\n\nFirst, of two lines.\n\nLast one"
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post hentry category-social'>{}</article>", "<div class='content has-sidebar'><article>{}</article></div>",
+    "<div class='content has-sidebar'><main>{}</main></div>", "<div class='content has-sidebar'>{}</div>",
+    "<article><div class='text widget'>{}</div></article>",
+])
+def test_names_do_not_discard_the_article(page):
+    text = "<p>First, of the lines.</p><p>Second, of the lines.</p>"
+    comments = "<div id='comments' class='comments-area'><article class='comment-body'><p>" + "Nice, really, nice! " * 20 + "</p></article></div>"
+    for around in ("{}", "<div class='sidebar'><p>Beside it.</p></div>{}" + comments):
+        assert main_text(around.format(page.format(text))) == "First, of the lines.\n\nSecond, of the lines."
+
+
 def test_scored_container_without_article_element():
     page = "<div><div><a href=1>one</a> <a href=2>two</a></div><div><h2>Title</h2><p>Some, longer, text here.<p>And more, of it.</div></div>"
     assert main_text(page).endswith("Title\n\nSome, longer, text here.\n\nAnd more, of it.")
