@@ -56,6 +56,8 @@ WHOLE = {"html", "body", "article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Share of the best score that a sibling needs.
 SIBLING = 0.2
+#: End of a sentence; a block that ends so is prose.
+SENTENCE_END = re.compile(r"""[.!?…。！？؟۔।][\s"'»”’)\]]*\Z""")
 
 
 class Page:
@@ -184,6 +186,19 @@ class Page:
             dropped[k] = dropped[self.parents[k]] or self.named[k] != INSIDE and k not in around and not most
         self.blocks = [x for x in self.blocks if not dropped[x[0]]] or self.blocks
 
+    def _prose(self) -> set[int]:
+        """Elements, however short, whose text is mostly sentences and at most a quarter links."""
+        count = len(self.tags)
+        size, links, sentences = [0] * count, [0] * count, [0] * count
+        for element, text, linked in self.blocks:
+            size[element] += len(text)
+            links[element] += linked
+            sentences[element] += len(text) if SENTENCE_END.search(text[-20:]) else 0
+        for k in range(count - 1, 0, -1):
+            for sums in (size, links, sentences):
+                sums[self.parents[k]] += sums[k]
+        return {k for k in range(count) if 2 * sentences[k] > size[k] and 4 * links[k] <= size[k]}
+
     def main_blocks(self) -> list[str]:
         """Texts of the blocks of the best container and of its kept siblings, in page order."""
         scores: dict[int, float] = {}
@@ -204,8 +219,9 @@ class Page:
             above = self.parents[above]
         kept = {best}
         if self.tags[best] not in WHOLE:
+            prose = self._prose()
             for k, parent in enumerate(self.parents):
-                if parent == self.parents[best] and (scores.get(k, 0) >= SIBLING * scores[best] or self.tags[k] in HEADINGS or self.tags[k] == "p"):
+                if parent == self.parents[best] and (scores.get(k, 0) >= SIBLING * scores[best] or self.tags[k] in HEADINGS or self.tags[k] == "p" or k in prose):
                     kept.add(k)
         out = []
         for element, text, _ in self.blocks:

@@ -34,6 +34,15 @@ def test_scored_container_without_article_element():
     assert main_text(page).endswith("Title\n\nSome, longer, text here.\n\nAnd more, of it.")
 
 
+@pytest.mark.parametrize("tag", ["div", "section"])
+def test_short_section_beside_a_long_one(tag):
+    long = "<p>" + "One, two, three, four, five and more of it. " * 10 + "</p>"
+    links = f"<{tag}><a href=1>More of this.</a> <a href=2>And of that.</a></{tag}>"
+    page = f"<body><div><{tag}>{long * 10}</{tag}><{tag}><p>A short end.</p></{tag}>{links}</div></body>"
+    texts = main_text(page).split("\n\n")
+    assert len(texts) == 11 and texts[-1] == "A short end."
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p>unclosed <b>bold"), (3, "<<>< &bogus; >"), (4, "<div>" * 3000 + "deep"), (5, "plain")]
     pages = spark.createDataFrame([(*r, 7) for r in rows], "page_id long, html string, text int")
