@@ -32,8 +32,9 @@ HALF = 256
 WIDTH, DEPTH, FILTERS, UNITS = 5, 8, 16, 24
 #: Labelled rows of each class that a network is fitted on at most.
 SAMPLE_PER_CLASS = 1200
-#: Longest text, in bytes, that takes part in fitting; scoring has no such limit.
-FIT_BYTES = 20_000
+#: Longest text, in bytes, that a network is fitted on as a whole; of longer ones it sees
+#: so many pieces of so many bytes, spread evenly from start to end. Scoring reads all.
+FIT_BYTES, FIT_PIECES, FIT_PIECE = 20_000, 9, 8 * HALF
 
 
 @dataclass
@@ -201,13 +202,20 @@ class QualityNetwork:
         return self
 
 
+def _fit_bytes(body: Column) -> Column:
+    """The bytes of a text that a network is fitted on."""
+    raw, size = body.cast("binary"), F.octet_length(body)
+    starts = [(F.floor((size - FIT_PIECE) * (i / (FIT_PIECES - 1))) + 1).cast("int") for i in range(FIT_PIECES)]
+    return F.when(size <= FIT_BYTES, raw).otherwise(F.concat(*[F.substr(raw, start, F.lit(FIT_PIECE)) for start in starts]))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> QualityNetwork:
     """Fit a network on at most ``per_class`` documents of each label (0 or 1), chosen by a
     hash of their text; classes weigh in as often as they occur in ``labels``. Only the
     chosen texts leave their partitions. Without documents of both labels every text
     scores high, low or, without any, one half."""
     body = F.col(text).cast("string")
-    measured = docs.where(body.isNotNull()).select(F.col(key).alias("id"), F.xxhash64(body).alias("hash"), F.octet_length(body).alias("size"))
+    measured = docs.where(body.isNotNull()).select(F.col(key).alias("id"), F.xxhash64(body).alias("hash"))
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
     rows = measured.join(known, "id")
     counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -216,17 +224,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
         network.weights["out"][:] = 0
         network.weights["out_bias"][:] = 0 if not total else 4 if 1 in counts else -4
         return network
-    fits = rows.where(F.col("size") <= FIT_BYTES)
-    chosen = [r for k in (0, 1) for r in fits.where(F.col("label") == k).orderBy("hash", "id").limit(per_class).collect()]
-    if not chosen:
-        return network
+    chosen = [r for k in (0, 1) for r in rows.where(F.col("label") == k).orderBy("hash", "id").limit(per_class).collect()]
     wanted = docs.sparkSession.createDataFrame(chosen, rows.schema)
-    found = docs.select(F.col(key).alias("id"), body.alias("body")).join(F.broadcast(wanted), "id").where(F.xxhash64("body") == F.col("hash")).collect()
+    found = docs.select(F.col(key).alias("id"), body.alias("body")).join(F.broadcast(wanted), "id").where(F.xxhash64("body") == F.col("hash")).withColumn("body", _fit_bytes(F.col("body"))).collect()
     found.sort(key=lambda r: (r["label"], r["hash"], r["id"]))
     truth = np.array([r["label"] for r in found], np.float32)
     seen = np.bincount(truth.astype(int), minlength=2)
     weight = np.sqrt([counts[k] / total * 2 * per_class / max(1, seen[k]) for k in (0, 1)]).astype(np.float32)
-    return network.fit([r["body"].encode() for r in found], truth, weight[truth.astype(int)])
+    return network.fit([bytes(r["body"]) for r in found], truth, weight[truth.astype(int)])
 
 
 def score_quality(docs: DataFrame, network: QualityNetwork, keep: list[str] | None = None, text: str = "text", into: str = "score") -> DataFrame:

@@ -1,5 +1,7 @@
 """Quality scores: accuracy on held-out documents, and odd rows."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from panelstat.llm.jobs import quality_scores
@@ -23,3 +25,15 @@ def test_odd_rows(spark):
     assert score_quality(docs.limit(0), QualityNetwork()).count() == 0
     assert score_quality(docs, fit_quality(docs, labels)).where("score < 0.5").count() == 0
     assert score_quality(docs, fit_quality(docs, labels.limit(0))).where("score = 0.5").count() == 5
+
+
+def test_long_texts_are_learned_from(spark):
+    # Words against signs, made up for the test; the good texts, then all, are longer than what is fitted on as a whole.
+    rng = random.Random(3)
+    good = lambda size: " ".join(rng.choices(["the", "river", "was", "cold", "and", "they", "walked", "home"], k=size // 5))
+    junk = lambda size: "".join(rng.choices("#$%&*=+<>[]{}|~^0123456789", k=size))
+    for short in (500, 30_000):
+        rows = [(i, good(30_000) if i % 2 else junk(short), i % 2) for i in range(160)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+        scored = score_quality(docs, fit_quality(docs.drop("quality"), docs.select("doc_id", "quality")))
+        assert scored.where((F.col("score") >= 0.5) == (F.col("quality") == 1)).count() == 160
