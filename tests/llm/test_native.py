@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from panelstat.llm import winnow
+from panelstat.llm import chat, winnow
 from panelstat.llm.chat import rotate_perspectives
 from panelstat.llm.jobs import document_fingerprints
 from panelstat.llm.surrogates import replace_personal_data
@@ -36,7 +36,8 @@ def test_edited_documents(spark, sf001):
         assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
-def test_dialogues_from_every_side(spark):
+def test_dialogues_from_every_side(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART", 3)
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yes <|im_end|>"), (1, 2, "bob", "Yes <|im_end|>"), (1, 300, "ann", None), (None, None, None, "?")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     found = {(r.conv_id, r.participant, r.part): r for r in rotate_perspectives(turns).collect()}
@@ -48,6 +49,17 @@ def test_dialogues_from_every_side(spark):
     assert rotate_perspectives(turns.limit(0)).count() == 0
 
 
+def test_parts_are_cut_by_the_number_of_turns(spark):
+    rows = [(None, None, "ann", f"a{i}") for i in range(600)] + [(None, 0, "system", "Be brief.")]
+    rows += [(1, 0, "system", "Be kind.")] + [(1, 1000 * i, "bob", f"b{i}") for i in range(1, 600)] + [(2, 9000, "eve", "Hi")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {(r.conv_id, r.part): r for r in rotate_perspectives(turns).collect()}
+    assert {k: r.n_turns for k, r in found.items()} == {(None, 0): 256, (None, 1): 256, (None, 2): 89, (1, 0): 256, (1, 1): 256, (1, 2): 88, (2, 0): 1}
+    bob = [found[1, part] for part in range(3)]
+    assert all(r.rendered.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") and r.rendered.count("Be kind.") == 1 for r in bob)
+    assert [r.rendered[m.start : m.end] for r in bob for m in r.masks] == [f"b{i}<|im_end|>\n" for i in range(1, 600)]
+
+
 def test_surrogates_keep_kind_form_and_identity(spark):
     texts = [
         "Mail anna.b@mail.example.com or anna.b@mail.example.com, ip 10.0.200.7.", "Card 4111 1111 1111 1111 and 4111111111111111",
