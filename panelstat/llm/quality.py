@@ -210,8 +210,8 @@ def _fit_bytes(body: Column) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", per_class: int = SAMPLE_PER_CLASS) -> QualityNetwork:
-    """Fit a network on at most ``per_class`` documents of each label (0 or 1), chosen by a
-    hash of their text; classes weigh in as often as they occur in ``labels``. Only the
+    """Fit a network on at most ``per_class`` different texts of each label (0 or 1), chosen
+    by their hash; copies of a text count once, but classes weigh in as often as they occur in ``labels``. Only the
     chosen texts leave their partitions. Without documents of both labels every text
     scores high, low or, without any, one half."""
     body = F.col(text).cast("string")
@@ -224,10 +224,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
         network.weights["out"][:] = 0
         network.weights["out_bias"][:] = 0 if not total else 4 if 1 in counts else -4
         return network
-    chosen = [r for k in (0, 1) for r in rows.where(F.col("label") == k).orderBy("hash", "id").limit(per_class).collect()]
-    wanted = docs.sparkSession.createDataFrame(chosen, rows.schema)
-    found = docs.select(F.col(key).alias("id"), body.alias("body")).join(F.broadcast(wanted), "id").where(F.xxhash64("body") == F.col("hash")).withColumn("body", _fit_bytes(F.col("body"))).collect()
-    found.sort(key=lambda r: (r["label"], r["hash"], r["id"]))
+    texts = rows.groupBy("label", "hash").agg(F.min("id").alias("id"))
+    chosen = [r for k in (0, 1) for r in texts.where(F.col("label") == k).orderBy("hash").limit(per_class).collect()]
+    wanted = docs.sparkSession.createDataFrame(chosen, texts.schema)
+    found = docs.select(F.col(key).alias("id"), body.alias("body")).join(F.broadcast(wanted), "id").where(F.xxhash64("body") == F.col("hash"))
+    # Rows may repeat with their id.
+    found = found.select("label", "hash", _fit_bytes(F.col("body")).alias("body")).dropDuplicates(["label", "hash"]).collect()
+    found.sort(key=lambda r: (r["label"], r["hash"]))
     truth = np.array([r["label"] for r in found], np.float32)
     seen = np.bincount(truth.astype(int), minlength=2)
     weight = np.sqrt([counts[k] / total * 2 * per_class / max(1, seen[k]) for k in (0, 1)]).astype(np.float32)

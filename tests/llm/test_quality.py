@@ -37,3 +37,12 @@ def test_long_texts_are_learned_from(spark):
         docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
         scored = score_quality(docs, fit_quality(docs.drop("quality"), docs.select("doc_id", "quality")))
         assert scored.where((F.col("score") >= 0.5) == (F.col("quality") == 1)).count() == 160
+
+
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(QualityNetwork, "fit", lambda self, texts, *_: seen.extend(texts) or self)
+    rows = [(i // 2, f"text {i // 2 % 8}", i // 2 % 2) for i in range(320)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    fit_quality(docs.drop("quality"), docs.select("doc_id", "quality").distinct(), per_class=4)
+    assert sorted(seen) == [f"text {i}".encode() for i in range(8)]
