@@ -13,6 +13,13 @@ from pyspark.sql import types as T
 BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
 
+def limit_batches(df: DataFrame) -> None:
+    """Limit the session's Arrow batches to ``BATCH_ROWS`` rows, so that long texts fit into a task's memory."""
+    settings = df.sparkSession.conf
+    if not 0 < int(settings.get(BATCH_SETTING)) <= BATCH_ROWS:
+        settings.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def add_columns(
     df: DataFrame,
     compute: Callable[..., list[pa.Array]],
@@ -24,12 +31,9 @@ def add_columns(
     (a schema string) that ``compute`` returns for the Arrow arrays of ``inputs``.
 
     Rows are neither moved nor counted. An input column that has the name of an
-    added one is replaced by it, whatever its type. The session's Arrow batches
-    are limited to ``BATCH_ROWS`` rows, so that long texts fit into a task's memory.
+    added one is replaced by it, whatever its type.
     """
-    settings = df.sparkSession.conf
-    if not 0 < int(settings.get(BATCH_SETTING)) <= BATCH_ROWS:
-        settings.set(BATCH_SETTING, BATCH_ROWS)
+    limit_batches(df)
     new = T.StructType.fromDDL(added)
     taken = {f.name.lower() for f in new}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]

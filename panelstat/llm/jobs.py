@@ -19,6 +19,7 @@ from panelstat.llm.near import near_duplicates
 from panelstat.llm.pages import extract_pages
 from panelstat.llm.pieces import encode_pieces
 from panelstat.llm.quality import fit_quality, held_out, score_quality
+from panelstat.llm.repeats import covered, remove_repeats
 from panelstat.llm.shards import kd_shards, number_within
 from panelstat.llm.surrogates import replace_personal_data
 from panelstat.operators.panel import global_rank
@@ -121,3 +122,12 @@ def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with surrogates for personal data, and how many were needed."""
     done = replace_personal_data(_read(spark, folder, "documents").select("doc_id", "text"), surrogate_key(spark), found="found")
     return done.select("doc_id", "text", "found.*")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that occur more than once."""
+    done = remove_repeats(_read(spark, folder, "documents"), ["doc_id", "text"])
+    return done.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), covered(F.col("spans")).alias("n_removed"),
+        (F.size("spans") / 2).cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

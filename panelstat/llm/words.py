@@ -33,10 +33,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def utf8_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string column and the offsets of its rows; null reads as empty."""
+    """The bytes of a string or binary column and the offsets of its rows; null reads as empty."""
     if column.null_count:
         column = column.fill_null("")
-    if not pa.types.is_large_string(column.type):
+    if pa.types.is_binary(column.type):
+        column = column.cast(pa.large_binary())
+    elif not pa.types.is_large_string(column.type):
         column = column.cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
