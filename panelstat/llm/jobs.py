@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelstat.llm import winnow
 from panelstat.llm.chat import rotate_perspectives
 from panelstat.llm.decontaminate import find_overlaps, is_contaminated
+from panelstat.llm.importance import bucket_gains, corpus_counts, draw_documents, weigh_documents
 from panelstat.llm.language import identify_language, learn_profiles
 from panelstat.llm.near import near_duplicates
 from panelstat.llm.pages import extract_pages
@@ -131,3 +132,10 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), covered(F.col("spans")).alias("n_removed"),
         (F.size("spans") / 2).cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its likeness to the benchmark and, for the quarter drawn by it, its rank."""
+    docs = _read(spark, folder, "documents")
+    gains = bucket_gains(corpus_counts(_read(spark, folder, "benchmark")), corpus_counts(docs))
+    return draw_documents(weigh_documents(docs, gains, ["doc_id"]), 25).select("doc_id", "n_features", "weight", "score", "rank")
