@@ -168,7 +168,8 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None, conv:
     rows = rows.select("conv_id", F.flatten(F.transform("turns", lambda t: F.array(t["a"], t["b"]))).alias("ids"), F.transform("turns", lambda t: t["words"]).alias("words"))
     if conversations is not None:
         named = conversations.select(F.col(f"`{conv}`").cast("long").alias("conv_id")).where("conv_id is not null").distinct()
-        rows = rows.unionByName(named.join(rows, "conv_id", "left_anti").select("conv_id", F.array().cast("array<long>").alias("ids"), F.array().cast("array<int>").alias("words")))
+        none = [F.coalesce(c, F.array().cast(kind)).alias(c) for c, kind in (("ids", "array<long>"), ("words", "array<int>"))]
+        rows = rows.join(named, "conv_id", "full").select("conv_id", *none)
     rows = rows.select("*", F.xxhash64("ids").alias("a"), F.xxhash64(F.lit(1), "ids").alias("b")).checkpoint()
 
     lists = rows.select("a", "b", "conv_id").repartitionByRange("a", "b", "conv_id").sortWithinPartitions("a", "b", "conv_id").mapInArrow(_members, "a long, b long, conv_id long, members string")
