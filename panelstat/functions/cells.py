@@ -34,7 +34,7 @@ def decode_line(raw: Column, line_no: Column, encoding: Column) -> Column:
     text = F.when(encoding == F.lit("latin-1"), F.decode(body, "ISO-8859-1")).otherwise(
         body.cast("string")
     )
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def split_cells(line: Column) -> Column:

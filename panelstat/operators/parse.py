@@ -2,9 +2,9 @@
 
 Columns are found by header name per landing, so files with reordered or extra
 columns parse alike. The per-landing lookup (column positions) is one small row
-per file; Spark broadcasts it or joins by shuffle, by its measured size. Repeated copies of a line are removed with a hash-partitioned
-distinct on (delivery, line, bytes), which spreads even a single huge file
-over all tasks.
+per file; Spark broadcasts it or joins by shuffle, by its measured size. The cells
+that are needed are picked first, then repeated copies of a line are removed with a
+hash-partitioned distinct, which spreads even a single huge file over all tasks.
 """
 
 from __future__ import annotations
@@ -63,24 +63,16 @@ def split_lines(lines: DataFrame, readable: DataFrame) -> DataFrame:
     ``export, source_file, delivery_id, line_no, cells, header_cells`` and one
     ``cell_<key>`` per layout column (unquoted, not yet stripped).
     """
-    positions = _positions(readable)
-    wanted = lines.join(positions.select("delivery_id", "export"), ["delivery_id", "export"], "left_semi")
-    # Copies of a line are identical, so a distinct over (delivery, line,
-    # bytes) removes them with a hash aggregation (no sort of all lines).
-    unique = wanted.where(F.col("line_no") > 1).select("delivery_id", "line_no", "raw").distinct()
-    joined = unique.join(positions, "delivery_id")
-    split = joined.withColumn(
+    split = lines.where(F.col("line_no") > 1).join(_positions(readable), ["delivery_id", "export"]).withColumn(
         "cell_list",
         cells.split_cells(cells.decode_line(F.col("raw"), F.col("line_no"), F.col("encoding"))),
     )
-    picked = [
-        cells.unquote(F.try_element_at("cell_list", F.col(f"pos_{key}"))).alias(f"cell_{key}")
-        for key in PARSED_KEYS
-    ]
-    return split.select(
-        "export", "source_file", "delivery_id", "line_no",
-        F.size("cell_list").alias("cells"), "header_cells", *picked,
-    )
+    picked = [F.try_element_at("cell_list", F.col(f"pos_{key}")).alias(f"cell_{key}") for key in PARSED_KEYS]
+    known = ["export", "source_file", "delivery_id", "line_no", "cells", "header_cells"]
+    # Copies of a line have the same cells, so a distinct removes them with a
+    # hash aggregation (no sort of all lines) that moves only those cells.
+    unique = split.withColumn("cells", F.size("cell_list")).select(*known, *picked).distinct()
+    return unique.select(*known, *[cells.unquote(F.col(f"cell_{key}")).alias(f"cell_{key}") for key in PARSED_KEYS])
 
 
 def parse_cells(split: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,47 +132,59 @@ def ingest(spark: SparkSession, landing_dir: str, out_dir: str, params: Params =
 
     sinks.write_table(landings.validate_landings(landing), f"{v}/landings")
     validated = wh.landings()
-    sinks.write_table(landings.current_per_file(validated), f"{v}/current_files")
-    sinks.write_table(landings.quarantined_landings(validated), f"{v}/quarantined_landings")
-    readable = landings.readable_landings(validated)
-
-    split = parse.split_lines(landing.all_lines(), readable)
-    sinks.write_table(parse.parse_cells(split), f"{v}/parsed", partition_by=["export"])
-    sinks.write_table(wh.all_parsed().where(~F.col("well_formed")).select(*parse.QUARANTINE_COLUMNS),
-                      f"{v}/quarantined_lines")
-    counts = _write_star(wh, landing.region_map, params, tables) if "region_map" in tables else {}
+    split = parse.split_lines(landing.all_lines(), landings.readable_landings(validated))
+    sinks.run_together(
+        spark,
+        lambda: sinks.write_table(landings.current_per_file(validated), f"{v}/current_files"),
+        lambda: sinks.write_table(landings.quarantined_landings(validated), f"{v}/quarantined_landings"),
+        lambda: sinks.write_table(parse.parse_cells(split), f"{v}/parsed", partition_by=["export"]),
+    )
+    malformed = wh.all_parsed().where(~F.col("well_formed")).select(*parse.QUARANTINE_COLUMNS)
+    counts, _ = sinks.run_together(
+        spark,
+        lambda: _write_star(wh, landing.region_map, params, tables) if "region_map" in tables else {},
+        lambda: sinks.write_table(malformed, f"{v}/quarantined_lines"),
+    )
     sinks.commit(spark, v, counts, inputs)
     return wh
 
 
 def _write_star(wh: Warehouse, region_map: DataFrame, params: Params, tables: tuple[str, ...]) -> dict[str, int]:
     """Write the facts, the star schema and the rejected lines; returns the row count of each star table."""
-    v, facts = wh.path, []
+    v, spark, writes = wh.path, wh.spark, {}
     # The conformed facts are partitioned by year: reports filter on years,
     # and a year filter then reads only those folders.
     if set(HOTEL) <= set(tables):
         hotel = conform.conform_hotel(wh.observations("hotel"), region_map)
-        sinks.write_table(_with_year(hotel), f"{v}/conform_hotel", partition_by=["year"])
-        facts.append(("fact_hotel", wh.conform_hotel(), star.key_hotel))
+        writes["conform_hotel"] = lambda: sinks.write_table(_with_year(hotel), f"{v}/conform_hotel", partition_by=["year"])
     if set(INTERNATIONAL) <= set(tables):
         intl = conform.conform_international(wh.observations("arrivals"), wh.observations("spend"), region_map)
-        sinks.write_table(_with_year(intl), f"{v}/conform_international", partition_by=["year"])
-        facts.append(("fact_international", wh.conform_international(), star.key_international))
+        writes["conform_international"] = lambda: sinks.write_table(_with_year(intl), f"{v}/conform_international", partition_by=["year"])
+    sinks.run_together(
+        spark, *writes.values(),
+        lambda: sinks.write_table(star.build_dim_region(region_map, spark), f"{v}/dim_region"),
+        lambda: sinks.write_table(star.build_dim_market(spark), f"{v}/dim_market"),
+        lambda: sinks.write_table(parse.rejected_lines(wh.all_parsed(), region_map), f"{v}/rejected"),
+    )
+    facts = {"fact_hotel": (wh.conform_hotel, star.key_hotel), "fact_international": (wh.conform_international, star.key_international)}
+    facts = {name: made for name, made in facts.items() if name.replace("fact", "conform") in writes}
 
-    sinks.write_table(star.build_dim_region(region_map, wh.spark), f"{v}/dim_region")
-    sinks.write_table(star.build_dim_market(wh.spark), f"{v}/dim_market")
-    written = ["dim_region", "dim_market"]
-    if facts:
-        sinks.write_table(star.build_dim_date([fact for _, fact, _ in facts], params), f"{v}/dim_date")
-        written.append("dim_date")
-    for name, fact, keyed in facts:
-        rows = keyed(fact, wh.table("dim_region")).sortWithinPartitions("date_key", "region_key")
+    def write_fact(name: str) -> None:
+        fact, keyed = facts[name]
+        rows = keyed(fact(), wh.table("dim_region")).sortWithinPartitions("date_key", "region_key")
         sinks.write_table(rows, f"{v}/{name}")
-        written.append(name)
-    for name in written:
+
+    def copy(name: str) -> int:
         sinks.write_table(wh.table(name), f"{v}/csv/{name}", fmt="csv")
-    sinks.write_table(parse.rejected_lines(wh.all_parsed(), region_map), f"{v}/rejected")
-    return {name: wh.table(name).count() for name in STAR_TABLES if name in written}
+        return wh.table(name).count()
+
+    written = [*facts, "dim_region", "dim_market"]
+    if facts:
+        written.append("dim_date")
+        dates = star.build_dim_date([fact() for fact, _ in facts.values()], params)
+        sinks.run_together(spark, lambda: sinks.write_table(dates, f"{v}/dim_date"), *[partial(write_fact, name) for name in facts])
+    counts = dict(zip(written, sinks.run_together(spark, *[partial(copy, name) for name in written])))
+    return {name: counts[name] for name in STAR_TABLES if name in counts}
 
 
 # Warehouses built in this session, by landing folder and input fingerprint.

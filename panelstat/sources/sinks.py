@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +39,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
         writer.parquet(path)
 
 
+def run_together(spark: SparkSession, *tasks: Callable[[], object]) -> list:
+    """Run independent jobs at the same time, so that the last tasks of one leave no
+    executor idle; returns their results. The first failure is raised once all have ended."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    return [done.result() for done in running]
+
+
 def new_version(out_dir: str) -> str:
     """A fresh version folder name; names sort by creation time."""
     return f"{out_dir.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
