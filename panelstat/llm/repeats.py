@@ -40,7 +40,7 @@ from panelstat.session import work_dir
 #: Bytes of the shortest repeat.
 LEAST = 200
 #: Bytes of the strings that pieces are grouped by, from the first to the last division.
-GRAMS = (64, 136, LEAST)
+GRAMS = (48, 128, LEAST)
 #: Different pieces of one hash that are compared in one suffix array.
 GROUP = 8192
 #: Window starts read at a time, and bytes of pieces in one suffix array (a group may add to them).
