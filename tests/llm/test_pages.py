@@ -1,5 +1,7 @@
 """Main text of pages; all pages are made up for the test."""
 
+import time
+
 import pytest
 
 from panelstat.llm.pages import extract_pages, main_text
@@ -43,6 +45,32 @@ def test_short_section_beside_a_long_one(tag):
     assert len(texts) == 11 and texts[-1] == "A short end."
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<p class="a"">Text, here.</p><img "x><p>More, of it.</p>', "Text, here.\n\nMore, of it."),
+    ("<div class='comments'><p>Only, a comment.</p></div>", ""), ("<div id='cookie-notice'>We use, well, cookies.</div>", ""),
+    ("<article><p>One, part.</p></article><article><p>Another, part.</p></article>", "One, part.\n\nAnother, part."),
+    ("<p>So <math><mi>a</mi><mo>=</mo><mn>1</mn></math>, then.</p>", "So a=1, then."),
+    ("<script src=x />var a, b, c;</script><p>Text, here.</p>", "Text, here."),
+    ("<div hidden><p>Not, at all, seen.</p></div><p>Text, here.</p>", "Text, here."),
+])
+def test_broken_markup_and_what_counts(page, text):
+    assert main_text(f"<body>{page}</body>") == text
+
+
+def test_lists_code_and_tables_beside_a_long_section():
+    long = "<section>" + "<p>One, two, three, four, five and more of it.</p>" * 20 + "</section>"
+    rest = "<ul><li>first</li><li>second</li></ul><pre>x = 1</pre><table><tr><td>7</td><td>8</td></tr></table>"
+    links = "<div><a href=1>More of this</a></div>"
+    assert main_text(f"<body><div>{long}{rest}{links}</div></body>").split("\n\n")[20:] == ["first", "second", "x = 1", "7", "8"]
+
+
+@pytest.mark.parametrize("part", ["<a href=\"x>y ", "<div><b>x ", "<b>", "</i><b><div>y", "<p a='", "<", "<a b=\"'", "<i><div>x</i>", "<!-- ", "<script>"])
+def test_time_grows_with_the_page(part):
+    began = time.process_time()
+    main_text("<i>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 20
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p>unclosed <b>bold"), (3, "<<>< &bogus; >"), (4, "<div>" * 3000 + "deep"), (5, "plain")]
     pages = spark.createDataFrame([(*r, 7) for r in rows], "page_id long, html string, text int")
