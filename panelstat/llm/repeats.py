@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from panelstat.llm.arrow import add_columns, limit_batches
 from panelstat.llm.words import mix, utf8_column
-from panelstat.session import work_dir
+from panelstat.session import new_run_dir, work_dir
 
 #: Bytes of the shortest repeat.
 LEAST = 200
@@ -261,7 +261,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     for gram in GRAMS:
         pieces = _pieces(texts, gram)
         again = pieces.groupBy("key").agg(F.count("*").alias("n"), F.max("many").alias("self")).where("n > 1 or self").select("key")
-        again = pieces.join(again, "key").checkpoint()
+        folder = new_run_dir(texts.sparkSession, "repeats")
+        pieces.join(again, "key").drop("many").write.parquet(folder)
+        again = texts.sparkSession.read.parquet(folder)
         if gram == LEAST:
             spans.append(again.select(out))
             break
