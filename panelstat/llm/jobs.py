@@ -7,6 +7,7 @@ row for each row of its table, unless it says otherwise.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from panelstat.llm.repeats import covered, remove_repeats
 from panelstat.llm.shards import kd_shards, number_within
 from panelstat.llm.surrogates import replace_personal_data
 from panelstat.operators.panel import global_rank
+from panelstat.session import work_dir
 
 #: Session setting with the secret that surrogates of personal data depend on.
 KEY_SETTING = "panelstat.surrogateKey"
@@ -33,7 +35,14 @@ SHARDS = 24
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, "panelstat")
+    """The secret of the session's setting, or else one drawn at random and kept in the shared folder."""
+    given = spark.conf.get(KEY_SETTING, None)
+    if given:
+        return given
+    path = f"{work_dir(spark)}/surrogate-key"
+    drawn = spark.createDataFrame([(secrets.token_hex(32),)], "secret string").coalesce(1)
+    drawn.write.mode("ignore").parquet(path)
+    return spark.read.schema("secret string").parquet(path).agg(F.min("secret")).first()[0]
 
 
 def piece_model() -> str:

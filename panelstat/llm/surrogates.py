@@ -14,6 +14,11 @@ stands before it decide. So
   digit and the validity of a card's check digit, and ranges of network
   addresses stay as they are.
 
+A name that follows a title is replaced everywhere in the same text, also without the title
+(in scripts without spaces only beside the title). Book numbers and the checksums of
+revisions are no personal data. Texts of any length are read at once; equal texts have
+equal results.
+
 Only Spark SQL functions are used and no row leaves its partition. A null text
 stays null; a text without personal data is returned unchanged.
 """
@@ -24,29 +29,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Titles that announce a name.
-TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Mme|Mlle|Señor|Señora|Sr|Sra|Signor|Signora|Г-н|Г-жа"
+TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Sir|Herr|Frau|Mme|Mlle|Madame|Monsieur|Señor|Señora|Sr|Sra|Don|Doña|Signor|Signora|Dott|Г-н|Г-жа"
+TITLE = rf"(?:(?:{TITLES})\.? )+"
+#: Small words within names.
+PARTICLES = "af|al|av|bin|da|de|del|della|den|der|di|do|dos|du|el|la|las|le|los|van|von|y|zu"
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: Kinds of personal data and their patterns; the first that fits at a place counts.
 KINDS = {
-    "email": r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}@[A-Za-z0-9](?:[A-Za-z0-9.-]{0,252}[A-Za-z0-9])?\.[A-Za-z]{2,24}",
+    "email": r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}@[\p{L}0-9](?:[\p{L}0-9.-]{0,252}[\p{L}0-9])?\.\p{L}{2,24}",
     "address": rf"(?<![0-9.]){OCTET}(?:\.{OCTET}){{3}}(?![0-9]|\.[0-9])",
-    "secret": r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+|(?:sk|pk|ghp|gho|xox[abp]|AKIA)[-_A-Za-z0-9]{16,}+)(?![A-Za-z0-9])",
+    "secret": r"(?:(?<!(?:commit|revision|sha1|sha256|md5|checksum)[ :=]{1,3})[0-9a-f]{32,}+|[0-9A-F]{32,}+|(?:sk|pk|ghp|gho|xox[abp]|AKIA)[-_A-Za-z0-9]{16,}+)(?![A-Za-z0-9])",
     "account": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
-    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?![0-9])|\+[0-9](?:[ .-]?[0-9]){7,13}(?![0-9])",
+    "card": r"(?!97[89](?:[ -]?[0-9]){10}(?![ -]?[0-9]))[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "phone": r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?![0-9])|\+[0-9](?:[ .-]?[0-9]){7,13}(?![0-9])"
+    r"|(?<!ISBN(?:-10)?[: ]{1,2})0[1-9](?:[ .\-/]?[0-9]){7,10}(?![ .\-/]?[0-9])|(?<![0-9][ .-])[2-9][0-9]{9}(?![0-9]|[ .-][0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 #: A name has any number of words; it ends where other personal data or the next title begins.
-WORD = rf"(?!(?:{TITLES})\.? |{KINDS['email']}|{KINDS['secret']}|{KINDS['account']})\p{{Lu}}\p{{L}}++"
-KINDS["name"] = rf"(?:{TITLES})\.? {WORD}(?:[ -]{WORD})*+"
+SPOKEN = r"(?:\p{Lu}\p{L}*+(?:['’]\p{Lu}\p{L}*+)*+|\p{IsHan}{1,4}+|(?!\p{IsHan})\p{Lo}{2,}+)"
+WORD = rf"(?!(?:{TITLES})\.? |{KINDS['email']}|{KINDS['secret']}|{KINDS['account']})(?:(?:{PARTICLES}) ){{0,3}}{SPOKEN}"
+KINDS["name"] = rf"{TITLE}{WORD}(?:\. {WORD}|[ -]{WORD})*+"
+#: Words of a text and what stands between them.
+TOKEN = r"\p{L}++(?:['’]\p{Lu}\p{L}*+)*+|[^\p{L}]++"
 #: Personal data starts where no letter or digit stands before.
 PATTERN = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"(?:{p})" for p in KINDS.values()) + ")"
 #: Letters that may stand for each other; each is replaced by another of its group.
 GROUPS = [
-    "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
+    "0123456789", "aeiou", "bcdfghklmnprstvw", "jqxyz", "AEIOU", "BCDFGHKLMNPRSTVW", "JQXYZ", "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 ]
 DIGITS = GROUPS[:1]
+#: First and last letter of scripts in which any letter may stand for any other.
+SCRIPTS = ["一龥", "ぁん", "ァン", "가힣", "ءي", "את", "अह", "กฮ"]
 #: Characters of a secret that are rewritten together.
 BLOCK = 128
 HEX_GROUPS = ["0123456789", "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ"]
@@ -68,6 +82,13 @@ def _rewritten(text: Column, key: str, kind: str | Column, groups: list[str], fi
         for group in groups:
             at = F.position(char, F.lit(group))
             moved = moved.when(at > 0, F.substr(F.lit(group), ((at + draw % (len(group) - 1)) % len(group) + 1).cast("int"), F.lit(1)))
+        if groups is GROUPS:
+            code = F.ascii(char)
+            for first, last in SCRIPTS:
+                size = ord(last) - ord(first) + 1
+                new = ord(first) + (code - ord(first) + 1 + draw % (size - 1)) % size
+                letter = F.decode(F.unhex(F.lpad(F.hex(new.cast("bigint")), 8, "0")), "UTF-32")
+                moved = moved.when(char.between(first, last), letter)
         moved = moved.otherwise(char)
         return F.concat(done, moved if fixed is None else F.when(fixed(text, i), char).otherwise(moved))
 
@@ -110,13 +131,26 @@ def _address(text: Column, key: str) -> Column:
     return F.array_join(F.transform(parts, moved), ".")
 
 
+def _name_word(word: Column, key: str) -> Column:
+    """A word of a name; small words stay, and so does the last letter of names with cases."""
+    ends = lambda text, i: (i == F.length(text)) & (i > 1) & F.substr(text, i, F.lit(1)).rlike(r"\p{Ll}")
+    return F.when(word.rlike(rf"^(?:{PARTICLES}|[^\p{{L}}]+)$"), word).otherwise(_rewritten(word, key, "name", GROUPS, ends))
+
+
+def _named(entities: Column, key: str) -> Column:
+    """The words of all names among the entities, with their surrogates."""
+    names = F.filter(entities, lambda x: x.rlike(f"^{TITLE}"))
+    words = F.flatten(F.transform(names, lambda x: F.regexp_extract_all(F.regexp_replace(x, f"^{TITLE}", ""), F.lit(TOKEN), F.lit(0))))
+    words = F.array_distinct(F.filter(words, lambda x: x.rlike(r"^(?:\p{Lu}.|\p{Lo})")))
+    return F.map_from_arrays(words, F.transform(words, lambda x: _name_word(x, key)))
+
+
 def surrogate(entity: Column, key: str) -> Column:
     """The replacement of one entity."""
     fits = lambda kind: entity.rlike(f"^(?:{KINDS[kind]})$")
-    title = F.regexp_extract(entity, rf"^(?:{TITLES})\.? ", 0)
-    name = F.substr(entity, F.length(title) + 1)
-    ends = lambda text, i: ~F.substr(text, i + 1, F.lit(1)).rlike(r"\p{L}")
-    dot = F.regexp_extract(entity, r"\.[A-Za-z]+$", 0)
+    title = F.regexp_extract(entity, f"^{TITLE}", 0)
+    name = F.regexp_extract_all(F.substr(entity, F.length(title) + 1), F.lit(TOKEN), F.lit(0))
+    dot = F.regexp_extract(entity, r"\.\p{L}+$", 0)
     country = F.regexp_extract(entity, r"^\+[0-9]{1,3}(?=[ .(-])|^\+[0-9]", 0)
     rest = lambda head: F.substr(entity, F.length(head) + 1)
     return (
@@ -125,7 +159,7 @@ def surrogate(entity: Column, key: str) -> Column:
         .when(fits("secret"), _secret(entity, key))
         .when(fits("account"), F.concat(F.substring(entity, 1, 2), _rewritten(F.substr(entity, F.lit(3)), key, "account", GROUPS)))
         .when(fits("card"), _card(entity, key))
-        .when(title != "", F.concat(title, F.array_join(F.transform(F.split(name, " "), lambda x: _rewritten(x, key, "name", GROUPS, ends)), " ")))
+        .when(title != "", F.concat(title, F.array_join(F.transform(name, lambda x: _name_word(x, key)), "")))
         .otherwise(F.concat(country, _rewritten(rest(country), key, "phone", DIGITS)))
     )
 
@@ -138,12 +172,16 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", found:
     """
     body, entities, new = F.col("_body"), F.col("_entities"), F.col("_new")
     some = F.size(entities) > 0
+    # Names that were found once are replaced wherever else the text has them.
+    again = lambda piece: F.array_join(F.transform(F.regexp_extract_all(piece, F.lit(TOKEN), F.lit(0)), lambda x: F.coalesce(F.try_element_at("_named", x), x)), "")
     pieces = F.split(body, PATTERN, -1)
+    pieces = F.when(F.col("_named").isNotNull(), F.transform(pieces, lambda x: again(x))).otherwise(pieces)
     joined = F.concat(F.array_join(F.zip_with(F.slice(pieces, F.lit(1), F.size(entities)), new, lambda a, b: F.concat(a, b)), ""), F.element_at(pieces, -1))
     names = [c for c in docs.columns if c.lower() != (found or "").lower()]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), F.col(f"`{text}`").cast("string").alias("_body"))
     rows = rows.withColumn("_entities", F.regexp_extract_all(body, F.lit(PATTERN), F.lit(0)))
     rows = rows.withColumn("_new", F.when(some, F.transform(entities, lambda x: surrogate(x, key))))
+    rows = rows.withColumn("_named", F.when(F.exists(entities, lambda x: x.rlike(f"^{TITLE}")), _named(entities, key)))
     out = [F.when(some, joined).otherwise(body).alias(c) if c == text else F.col(f"_row.`{c}`").alias(c) for c in names]
     if found:
         distinct = lambda x: F.coalesce(F.size(F.array_distinct(x)), F.lit(0))

@@ -103,3 +103,22 @@ def test_secrets_of_letters_only(spark):
     docs = spark.createDataFrame([(f"key {x} end{more}",) for x in keys for more in ("", " 1")], "text string")
     out = [r.text for r in replace_personal_data(docs, "secret").collect()]
     assert [f"{x} 1" for x in out[::2]] == out[1::2] and not any(x in text for x in keys for text in out)
+
+
+def test_names_numbers_and_addresses_of_many_forms(spark):
+    # All persons, numbers and addresses are made up for the test.
+    hidden = {
+        "Mr. Bauer called. Later Bauer left, with Bauer's hat.": ["Bauer"], "Dr. Anna Bauer came": ["Anna", "Bauer"], "Prof. Dr. Weber": ["Weber"],
+        "Mr. O'Neill and O'Neill": ["O'Neill", "Neill"], "Mr. 李 left": ["李"], "Mr. de la Cruz": ["Cruz"], "call 01 23 45 67 89 now": ["45 67"],
+        "or 020 7946 0958": ["7946"], "or 0171 1234567": ["1234567"], "or 5551234567.": ["5551234567"], "mail jose@exämple.com": ["jose", "exämple"],
+    }
+    kept = [
+        "ISBN 978-3-16-148410-0 and 9783161484100", "ISBN 0-306-40615-2 or ISBN 0306406152", "see commit " + "0a1b2c3d" * 5, "The Bauer of 1999, 3.14159",
+        "at 1700000000 on 2024-01-02 and 12345",
+    ]
+    docs = spark.createDataFrame(list(enumerate([*hidden, *kept])), "doc_id int, text string")
+    out = [r.text for r in replace_personal_data(docs, "secret").orderBy("doc_id").collect()]
+    assert [(old, new) for (old, parts), new in zip(hidden.items(), out) if any(p in new for p in parts) or len(new) != len(old)] == []
+    assert out[len(hidden) :] == kept
+    first, second, third = re.fullmatch(r"Mr\. (\w+) called\. Later (\w+) left, with (\w+)'s hat\.", out[0]).groups()
+    assert first == second == third
