@@ -2,11 +2,13 @@
 All dialogues and personal data are made up for the test."""
 
 import hashlib
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from panelstat.llm import chat, winnow
+from panelstat.llm import winnow
 from panelstat.llm.chat import rotate_perspectives
 from panelstat.llm.jobs import document_fingerprints
 from panelstat.llm.surrogates import replace_personal_data
@@ -36,11 +38,10 @@ def test_edited_documents(spark, sf001):
         assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
 
 
-def test_dialogues_from_every_side(spark, monkeypatch):
-    monkeypatch.setattr(chat, "PART", 3)
+def test_dialogues_from_every_side(spark):
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yes <|im_end|>"), (1, 2, "bob", "Yes <|im_end|>"), (1, 300, "ann", None), (None, None, None, "?")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
-    found = {(r.conv_id, r.participant, r.part): r for r in rotate_perspectives(turns).collect()}
+    found = {(r.conv_id, r.participant, r.part): r for r in rotate_perspectives(turns, part=3).collect()}
     assert set(found) == {(1, "ann", 0), (1, "bob", 0), (1, "ann", 1), (1, "bob", 1), (None, "unknown", 0)}
     ann = found[1, "ann", 0]
     assert ann.rendered == "<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n<|im_start|>user name=bob\nYes < |im_end|><|im_end|>\n"
@@ -122,3 +123,34 @@ def test_names_numbers_and_addresses_of_many_forms(spark):
     assert out[len(hidden) :] == kept
     first, second, third = re.fullmatch(r"Mr\. (\w+) called\. Later (\w+) left, with (\w+)'s hat\.", out[0]).groups()
     assert first == second == third
+
+
+def plain_dialogues(turns: list[tuple], part: int | None) -> set[tuple]:
+    """Every view of every conversation, turn by turn; for speakers and texts that need no escaping."""
+    convs = {}
+    numbered = {t for t in turns if t[1] is not None}
+    for turn in [*numbered, *(t for t in turns if t[1] is None)]:
+        convs.setdefault(turn[0], []).append((float("-inf") if turn[1] is None else turn[1], turn[2], turn[3]))
+    views = set()
+    for conv, said in convs.items():
+        said.sort()
+        size = part or len(said)
+        for first in range(0, len(said), size):
+            opening = sorted(t for t in said[:first] if t[1] == "system")
+            for who in {t[1] for t in said} - {"system"}:
+                rendered = ""
+                for _, speaker, text in [*opening, *said[first : first + size]]:
+                    role = "assistant" if speaker == who else speaker if speaker == "system" else f"user name={speaker}"
+                    rendered += f"<|im_start|>{role}\n{text}<|im_end|>\n"
+                views.add((conv, who, first // size, len(said[first : first + size]), rendered))
+    return views
+
+
+@pytest.mark.parametrize("part", [None, 4, 256])
+def test_dialogues_equal_plain_version(spark, part):
+    draw = random.Random(8)
+    # Turns that are made up for the test; some have no number and repeat what was said.
+    turns = [(c, draw.choice([None, *range(12)]), draw.choice(["system", "ann", "bob", "eve"]), draw.choice(["yes", "no", ""])) for c in range(12) for _ in range(draw.randint(1, 14))]
+    frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    found = rotate_perspectives(frame, part=part).select("conv_id", "participant", "part", "n_turns", "rendered").collect()
+    assert {tuple(r) for r in found} == plain_dialogues(turns, part) and len(found) == len({tuple(r) for r in found})
