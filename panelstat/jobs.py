@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelstat.config import Params
 from panelstat.operators import conform, landings, parse, star
-from panelstat.plans import analyses, forecast, measures, quality, release, revisions, serving
+from panelstat.plans import analyses, drivers, forecast, history, measures, quality, release, revisions, serving
 from panelstat.plans.warehouse import HOTEL, INTERNATIONAL, TABLES, Warehouse, _BUILT, fingerprint, ingest, warehouse_for
 from panelstat.session import work_dir
 from panelstat.sources import sinks
@@ -371,6 +371,25 @@ def fact_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.fact_revisions(_wh(spark, data_dir), read_landing(spark, data_dir))
 
 
+def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every monthly figure with the time for which it was valid, written as a
+    table; ``history.facts_as_of`` reads both facts back as they stood at any time."""
+    found = history.fact_history(_wh(spark, data_dir), read_landing(spark, data_dir))
+    path = f"{sinks.new_version(_scratch(spark, data_dir, 'history'))}/figures"
+    sinks.write_table(found, path)
+    return spark.read.parquet(path)
+
+
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, season factor and seasonally adjusted value of every hotel series and month."""
+    return drivers.seasonal_adjustment(regularize_monthly(spark, data_dir))
+
+
+def spend_growth_drivers(spark: SparkSession, data_dir: str, params: Params = P) -> DataFrame:
+    """Change in spend since the base year, split into tourists, stay and spend a day."""
+    return drivers.spend_growth_drivers(_intl(spark, data_dir), params.base_year)
+
+
 def yoy_all_months(spark: SparkSession, data_dir: str, params: Params = P) -> DataFrame:
     """Positional and calendar year-on-year change of every row."""
     return quality.yoy_all_months(_hotel(spark, data_dir), params)

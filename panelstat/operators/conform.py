@@ -37,9 +37,9 @@ def market_of(residence: F.Column) -> F.Column:
     return expr
 
 
-def conform_hotel(obs: DataFrame, region_map: DataFrame) -> DataFrame:
+def conform_hotel(obs: DataFrame, region_map: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Hotel fact: one row per (date, region, market) with travellers and
-    overnight stays.
+    overnight stays, for each value of the further columns ``by``.
 
     Only region-level monthly rows are kept (province rows would count twice).
     A blank region is the national total. Repeated observations of a cell are
@@ -56,18 +56,18 @@ def conform_hotel(obs: DataFrame, region_map: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("metric") == label, F.coalesce(F.col("value"), F.lit(0.0)))).alias(name)
         for label, name in HOTEL_METRICS.items()
     ]
-    cells = kept.groupBy("date", "_label", "market").agg(*measures)
+    cells = kept.groupBy(*by, "date", "_label", "market").agg(*measures)
     recoded = cells.join(_recode(region_map), "_label")
     return (
-        recoded.groupBy("date", F.col("_region").alias("region"), "market")
+        recoded.groupBy(*by, "date", F.col("_region").alias("region"), "market")
         .agg(*[F.sum(name).alias(name) for name in HOTEL_METRICS.values()])
-        .select(*HOTEL_FACT_COLUMNS)
+        .select(*by, *HOTEL_FACT_COLUMNS)
     )
 
 
-def conform_international(arrivals: DataFrame, spend: DataFrame, region_map: DataFrame) -> DataFrame:
+def conform_international(arrivals: DataFrame, spend: DataFrame, region_map: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """International fact: one row per (date, region), arrivals and spend
-    merged by full outer join.
+    merged by full outer join, for each value of the further columns ``by``.
 
     Each measure is the mean of the non-NULL values of its rows; repeated
     cells are averaged, and two labels of the same region (the national total
@@ -83,12 +83,12 @@ def conform_international(arrivals: DataFrame, spend: DataFrame, region_map: Dat
 
     a = (
         base_monthly(arrivals)
-        .groupBy("date", "_label")
+        .groupBy(*by, "date", "_label")
         .agg(F.sum("value").alias("t_sum"), F.count("value").alias("t_n"))
         .join(recode, "_label")
-        .groupBy("date", F.col("_region").alias("region"))
+        .groupBy(*by, "date", F.col("_region").alias("region"))
         .agg(F.sum("t_sum").alias("t_sum"), F.sum("t_n").alias("t_n"))
-        .select("date", "region", (F.col("t_sum") / F.nullif(F.col("t_n"), F.lit(0))).alias("tourists"))
+        .select(*by, "date", "region", (F.col("t_sum") / F.nullif(F.col("t_n"), F.lit(0))).alias("tourists"))
     )
 
     s_kept = base_monthly(spend).where(F.col("metric").isin(list(SPEND_METRICS)))
@@ -103,18 +103,18 @@ def conform_international(arrivals: DataFrame, spend: DataFrame, region_map: Dat
     for name in SPEND_METRICS.values():
         merged += [F.sum(f"{name}_sum").alias(f"{name}_sum"), F.sum(f"{name}_n").alias(f"{name}_n")]
     s = (
-        s_kept.groupBy("date", "_label")
+        s_kept.groupBy(*by, "date", "_label")
         .agg(*partial)
         .join(recode, "_label")
-        .groupBy("date", F.col("_region").alias("region"))
+        .groupBy(*by, "date", F.col("_region").alias("region"))
         .agg(*merged)
     )
     any_value = sum((F.col(f"{name}_n") for name in SPEND_METRICS.values()), F.lit(0))
     s = s.where(any_value > 0).select(
-        "date", "region",
+        *by, "date", "region",
         *[
             (F.col(f"{name}_sum") / F.nullif(F.col(f"{name}_n"), F.lit(0))).alias(name)
             for name in SPEND_METRICS.values()
         ],
     )
-    return a.join(s, ["date", "region"], "full").select(*INTL_FACT_COLUMNS)
+    return a.join(s, [*by, "date", "region"], "full").select(*by, *INTL_FACT_COLUMNS)
