@@ -136,9 +136,10 @@ def private_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 200 bytes or more that occur more than once."""
-    done = remove_repeats(_read(spark, folder, "documents"), ["doc_id", "text"])
+    done = remove_repeats(_read(spark, folder, "documents"), ["doc_id"])
+    removed = covered(F.col("spans"))
     return done.select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), covered(F.col("spans")).alias("n_removed"),
+        "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         (F.size("spans") / 2).cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
 
