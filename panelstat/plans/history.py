@@ -31,7 +31,9 @@ def _all_lines(wh: Warehouse, landing: Landing) -> DataFrame:
     of_file = Window.partitionBy("source_file").orderBy("received_at", "delivery_id")
     held = wh.landings().where("complete").withColumn("held_until", F.lead("received_at").over(of_file))
     replaced = landings.readable_landings(held.where("not is_current").withColumn("is_current", F.lit(True)))
-    anew = parse.parse_cells(parse.split_lines(landing.all_lines(), replaced))
+    # Kept before the filter below, which Spark would else move under the parsing, once with
+    # the whole text of every nested rule for each use of a column: too much for its planner.
+    anew = parse.parse_cells(parse.split_lines(landing.all_lines(), replaced)).checkpoint()
     lines = wh.all_parsed().unionByName(anew).where("well_formed and freq = 'month' and date is not null and province is null")
     times = held.select("delivery_id", F.col("received_at").alias("held_from"), "held_until")
     return lines.drop("source_file", "line_no", "value_cell").join(times, "delivery_id").where("held_until is null or held_until > held_from")
