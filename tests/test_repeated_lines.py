@@ -1,5 +1,7 @@
 """Lines that are landed several times count once. All lines are made up for the tests."""
 
+import re
+
 from panelstat.operators import landings, parse
 from panelstat.sources.raw import read_landing
 from tests.landing_builder import HOTEL_HEADER, LandingBuilder, ts
@@ -30,3 +32,9 @@ def test_only_lines_that_may_have_copies_are_moved(spark):
     split = parse.split_lines(landing.all_lines(), landings.readable_landings(landings.validate_landings(landing)))
     # Lines landed once reach the result beside the aggregation that removes copies.
     assert split._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+
+
+def test_runs_of_lines_are_summed_up_before_they_are_moved(spark):
+    summary = landings.line_summary(read_landing(spark, _landed(spark)[0].write(spark)).all_lines())
+    keys = re.findall(r"Aggregate \[(.*?)\]", summary._jdf.queryExecution().optimizedPlan().toString())
+    assert keys and not any("line_no" in key for key in keys)
