@@ -38,8 +38,8 @@ from panelstat.sources.raw import (
     table_glob,
 )
 
-# Staged lines are kept in this many folders, by landing; a batch reads only
-# the folders of the landings it touches.
+# Staged lines carry one of this many numbers, by landing; a batch skips the parts
+# of files that hold none of the landings it touches.
 LINE_BUCKETS = 64
 # Files of each landing table that one batch takes in at most.
 FILES_PER_BATCH = 256
@@ -139,8 +139,8 @@ class LandingState:
             "delivery_id", "line_no", "raw", "export", line_bucket(F.col("delivery_id")).alias("bucket"))
         # Every copy is kept: repeats are counted by the validation and
         # removed by the parser; a replayed batch overwrites its own folder.
-        new_lines.repartition("bucket", "delivery_id").write.mode("overwrite").option(
-            "partitionOverwriteMode", "static").partitionBy("bucket").parquet(f"{self.dir}/lines/batch_id={batch_id}")
+        # Lines stay in the order they landed in, so they are neither moved nor sorted.
+        new_lines.write.mode("overwrite").parquet(f"{self.dir}/lines/batch_id={batch_id}")
 
         manifest = self.manifest()
         new = F.col("batch_id") == batch_id

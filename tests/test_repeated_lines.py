@@ -1,10 +1,13 @@
 """Lines that are landed several times count once. All lines are made up for the tests."""
 
 import re
+import tempfile
 
 from panelstat.operators import landings, parse
+from panelstat.session import new_run_dir
 from panelstat.sources.raw import read_landing
-from tests.landing_builder import HOTEL_HEADER, LandingBuilder, ts
+from panelstat.streaming.landing_stream import run_landing_stream
+from tests.landing_builder import HOTEL_HEADER, LandingBuilder, ts, write_parts
 
 
 def _landed(spark):
@@ -38,3 +41,15 @@ def test_runs_of_lines_are_summed_up_before_they_are_moved(spark):
     summary = landings.line_summary(read_landing(spark, _landed(spark)[0].write(spark)).all_lines())
     keys = re.findall(r"Aggregate \[(.*?)\]", summary._jdf.queryExecution().optimizedPlan().toString())
     assert keys and not any("line_no" in key for key in keys)
+
+
+def test_the_stream_stages_lines_in_the_order_they_landed(spark):
+    b, ids, _ = _landed(spark)
+    b.lines["hotel"].sort(key=lambda x: x[1])
+    base, run = tempfile.mkdtemp(prefix="landing-", dir="/tmp"), new_run_dir(spark, "test-order")
+    spark.createDataFrame(b.region_map, "label string, region string, is_island boolean").write.parquet(f"{base}/region_map.parquet")
+    write_parts(b, base, "1", set(ids), set(ids))
+    state = run_landing_stream(spark, base, f"{run}/state", f"{run}/checkpoint")
+    staged = [(r.delivery_id, r.line_no) for r in state.lines().coalesce(1).collect()]
+    assert staged == [(x[0], x[1]) for x in b.lines["hotel"]]
+    assert state.observations().count() == 598
