@@ -168,6 +168,9 @@ def evaluate_grains(hotel_view: DataFrame, intl_view: DataFrame, dim_date: DataF
     # A month's nights also count as the earlier nights of the month a year later.
     later = hotel.select("region", F.add_months("date", 12).alias("date"), F.col("nights").alias("earlier"))
     rows = here.unionByName(later, True).join(F.broadcast(dim_date.select("date", "year", "month", "month_name", "season")), "date")
+    # A region has a few rows a month at most. Brought together before they multiply, they are
+    # added up and compared where they are, and no task holds sums of all regions.
+    rows = rows.repartition("region")
     cell = lambda grain, member, only: F.struct(F.lit(grain).alias("grain"), member.alias("member"), F.lit(only).alias("only"))
     cells = lambda only: F.array(cell("year", F.lit("all"), only), cell("season", F.col("season"), only), cell("month", F.col("month_name"), only))
     chosen = F.when(F.col("month").isin(list(months)), F.concat(cells(False), cells(True))).otherwise(cells(False))

@@ -1,5 +1,7 @@
 """Plan properties: native expressions, pruned scans, partition independence."""
 
+import re
+
 from panelstat import jobs
 from panelstat.plans.warehouse import warehouse_for
 
@@ -29,3 +31,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_measures_at_all_grains_are_added_up_where_a_region_lies(spark, sf001):
+    plan = _plan(jobs.measure_under_filters_grains(spark, sf001))
+    assert "Window" in plan and not re.search(r"hashpartitioning\(region#\d+, (grain|year)", plan)
