@@ -10,13 +10,15 @@ file streams). Each micro-batch, in ``foreachBatch``:
    files from the staged state, which handles late, repeated and out-of-order
    arrivals: currency is always decided by ``received_at`` over all landings;
 3. appends, versioned by batch id, the new validation rows of those landings,
-   the observations of each touched hotel file (possibly none), and the hotel
-   fact cells that changed, with tombstones for cells that disappeared.
-
-Readers take the latest version per key, so a later landing replaces a
-file's earlier rows as a whole (upsert by source file) and a cell's value is
-its newest. Progress lives in the stream checkpoint: after a stop, the stream
-resumes from the first uncommitted batch and replays it idempotently.
+   the observations of each touched hotel file (possibly none), the hotel
+   fact cells that changed, and the keys of the earlier cells they replace.
+
+Readers take the latest version per file, so a later landing replaces a
+file's earlier rows as a whole (upsert by source file), and leave out the fact
+cells that a later batch replaced; as long as few are replaced, cells are read
+without moving them between tasks. Progress lives in the stream checkpoint:
+after a stop, the stream resumes from the first uncommitted batch and replays
+it idempotently.
 """
 
 from __future__ import annotations
@@ -88,7 +90,11 @@ class LandingState:
         except AnalysisException as error:
             if not missing_path(error):
                 raise
-            return self.spark.createDataFrame([], schema)
+            # Known to be empty before it runs, so joins with it cost nothing.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
+
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.dir}/{name}/batch_id={batch_id}")
 
     # Staged inputs
     def manifest(self) -> DataFrame:
@@ -110,17 +116,21 @@ class LandingState:
         """Current observations, or those that held before the batch ``before``."""
         versions = _older(self._read("file_versions", "source_file string, batch_id bigint"), before)
         latest = versions.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
-        rows = self._read("observations", _OBS_SCHEMA + ", batch_id bigint")
+        rows = _older(self._read("observations", _OBS_SCHEMA + ", batch_id bigint"), before)
         return rows.join(latest, ["source_file", "batch_id"]).drop("batch_id")
 
-    def fact_hotel(self, before: int | None = None) -> DataFrame:
-        """Current cells of the hotel fact, or those that held before the batch ``before``."""
+    def _cells(self, before: int | None = None) -> DataFrame:
+        """Current cells of the hotel fact with the batch that wrote them."""
         log = self._read("fact_hotel", "date_key int, region_key int, market_key int, travellers double, "
-                                       "overnight_stays double, deleted boolean, batch_id bigint")
-        keys = ["date_key", "region_key", "market_key"]
-        newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("batch_id").desc()))
-        current = _older(log, before).withColumn("_n", newest).where((F.col("_n") == 1) & ~F.col("deleted"))
-        return current.select(*star.FACT_HOTEL_COLUMNS)
+                                       "overnight_stays double, batch_id bigint")
+        replaced = _older(self._read("replaced_cells", "date_key int, region_key int, market_key int, "
+                                                       "written_by bigint, batch_id bigint"), before)
+        replaced = replaced.select(*_CELL_KEY, F.col("written_by").alias("batch_id"))
+        return _older(log, before).join(replaced, [*_CELL_KEY, "batch_id"], "left_anti")
+
+    def fact_hotel(self) -> DataFrame:
+        """Current cells of the hotel fact."""
+        return self._cells().select(*star.FACT_HOTEL_COLUMNS)
 
     def dim_date(self) -> DataFrame:
         """Calendar rows of every month the hotel fact has received; each
@@ -130,17 +140,20 @@ class LandingState:
 
     # One micro-batch
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        apply_conf(spark)
+        apply_conf(self.spark)
+        # Earlier state is read from earlier batches only: a batch that is replayed
+        # after a stop must not take what it wrote before the stop for the state it
+        # starts from.
+        held, cells = self.observations(batch_id), self._cells(batch_id)
         new_manifest = batch.where(F.col("kind") == "delivery").select(
             *[c.name for c in DELIVERIES_SCHEMA.fields], F.lit(batch_id).alias("batch_id"))
-        new_manifest.write.mode("overwrite").parquet(f"{self.dir}/manifest/batch_id={batch_id}")
+        self._write(new_manifest, "manifest", batch_id)
         new_lines = batch.where(F.col("kind") == "line").select(
             "delivery_id", "line_no", "raw", "export", line_bucket(F.col("delivery_id")).alias("bucket"))
         # Every copy is kept: repeats are counted by the validation and
         # removed by the parser; a replayed batch overwrites its own folder.
         # Lines stay in the order they landed in, so they are neither moved nor sorted.
-        new_lines.write.mode("overwrite").parquet(f"{self.dir}/lines/batch_id={batch_id}")
+        self._write(new_lines, "lines", batch_id)
 
         manifest = self.manifest()
         new = F.col("batch_id") == batch_id
@@ -155,71 +168,64 @@ class LandingState:
         lines = {e: staged.where(F.col("export") == e).drop("export") for e in LINE_TABLES}
         validated = landings.validate_landings(Landing(affected, lines, self.region_map)).persist()
 
-        landings.validation_report(validated).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite").parquet(f"{self.dir}/validation/batch_id={batch_id}")
+        self._write(landings.validation_report(validated).withColumn("batch_id", F.lit(batch_id)), "validation", batch_id)
 
         # Observations of every touched hotel file, replacing its earlier rows.
         readable = landings.readable_landings(validated)
         hotel_files = affected.where(F.col("export") == "hotel").select("source_file").distinct()
-        # Cells that the files' earlier rows touch. Earlier state is read from
-        # earlier batches only: a batch that is replayed after a stop must not
-        # take what it wrote before the stop for the state it starts from.
-        self.observations(batch_id).join(hotel_files, "source_file", "left_semi").select(
-            "date", "region").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite").parquet(f"{self.dir}/touched_cells/batch_id={batch_id}")
+        # Cells that the files' earlier rows touch.
+        self._write(held.join(hotel_files, "source_file", "left_semi").select("date", "region").distinct().withColumn(
+            "batch_id", F.lit(batch_id)), "touched_cells", batch_id)
         hotel_lines = staged.where(F.col("export") == "hotel")
         split = parse.split_lines(hotel_lines, readable.where(F.col("export") == "hotel"))
         obs = parse.parse_cells(split).where(F.col("well_formed")).select(
             *parse.OBSERVATION_COLUMNS["hotel"])
-        obs.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.dir}/observations/batch_id={batch_id}")
-        hotel_files.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.dir}/file_versions/batch_id={batch_id}")
-
-        # Fact cells touched by the old or the new rows of those files.
-        old_cells = self.spark.read.parquet(f"{self.dir}/touched_cells/batch_id={batch_id}")
-        new_cells = self.spark.read.parquet(f"{self.dir}/observations/batch_id={batch_id}").select("date", "region")
-        cells = old_cells.select("date", "region").unionByName(new_cells).distinct()
-        self._refresh_cells(cells, batch_id)
+        self._write(obs.withColumn("batch_id", F.lit(batch_id)), "observations", batch_id)
+        self._write(hotel_files.withColumn("batch_id", F.lit(batch_id)), "file_versions", batch_id)
+
+        self._refresh_cells(held.join(hotel_files, "source_file", "left_anti"), cells, batch_id)
         validated.unpersist()
         affected.unpersist()
 
-    def _refresh_cells(self, cells: DataFrame, batch_id: int) -> None:
+    def _refresh_cells(self, others: DataFrame, current: DataFrame, batch_id: int) -> None:
+        """Write anew the fact cells touched by the old or the new rows of this batch's files.
+
+        ``others`` are the observations of all other files, ``current`` the cells before the batch.
+        """
         # A blank hotel region is the national total: compare on its label.
-        label = F.coalesce(F.col("region"), F.lit(HOTEL_BLANK_REGION_LABEL))
-        cells = cells.select("date", label.alias("_cell_label")).distinct()
-        current = self.observations()
-        touched = current.withColumn("_cell_label", label).join(
-            cells, ["date", "_cell_label"], "left_semi").drop("_cell_label")
-        hotel = conform.conform_hotel(touched, self.region_map)
+        label = F.coalesce(F.col("region"), F.lit(HOTEL_BLANK_REGION_LABEL)).alias("label")
+        new = self.spark.read.schema(_OBS_SCHEMA).parquet(f"{self.dir}/observations/batch_id={batch_id}")
+        old = self.spark.read.parquet(f"{self.dir}/touched_cells/batch_id={batch_id}")
+        recode = self.region_map.select("label", F.col("region").alias("published"))
+        touched = old.select("date", label).unionByName(new.select("date", label)).distinct().join(
+            recode, "label").select("date", "published").distinct()
+
+        # The new rows all lie in touched cells; of the other files, those rows count that
+        # share a cell with them, under any label of its region.
+        labels = touched.join(recode, "published").select("date", F.col("label").alias("_label"))
+        shared = others.withColumn("_label", label).join(labels, ["date", "_label"], "left_semi").drop("_label")
+        hotel = conform.conform_hotel(new.unionByName(shared), self.region_map)
         dim_region = star.build_dim_region(self.region_map, self.spark)
-        fresh = star.key_hotel(hotel, dim_region).withColumn("deleted", F.lit(False))
-        # Cells that existed before but have no row now become tombstones.
-        recode = self.region_map.select(F.col("label").alias("region"), F.col("region").alias("published"))
-        before = (
-            cells.withColumnRenamed("_cell_label", "region")
-            .join(recode, "region")
-            .select(star.date_key(F.col("date")).alias("date_key"), F.col("published").alias("region"))
-            .join(dim_region.select("region", "region_key"), "region")
-            .select("date_key", "region_key")
-        )
-        old = self.fact_hotel(batch_id).join(before, ["date_key", "region_key"], "left_semi").select(
-            "date_key", "region_key", "market_key")
-        gone = old.join(fresh.select("date_key", "region_key", "market_key"),
-                        ["date_key", "region_key", "market_key"], "left_anti").select(
-            "date_key", "region_key", "market_key", F.lit(None).cast("double").alias("travellers"),
-            F.lit(None).cast("double").alias("overnight_stays"), F.lit(True).alias("deleted"))
-        fresh.unionByName(gone).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{self.dir}/fact_hotel/batch_id={batch_id}")
+        self._write(star.key_hotel(hotel, dim_region), "fact_hotel", batch_id)
+
+        # Earlier cells give way to the new ones, or to none where no row is left.
+        keys = touched.join(dim_region, F.col("published") == F.col("region")).select(
+            star.date_key(F.col("date")).alias("date_key"), "region_key")
+        replaced = current.join(keys, ["date_key", "region_key"], "left_semi")
+        self._write(replaced.select(*_CELL_KEY, F.col("batch_id").alias("written_by")), "replaced_cells", batch_id)
+
         # Keep the calendar in step with the months the new cells bring.
-        hotel.select("date").distinct().withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite").parquet(f"{self.dir}/dim_date/batch_id={batch_id}")
+        month = F.col("date_key")
+        months = self.spark.read.parquet(f"{self.dir}/fact_hotel/batch_id={batch_id}").select(
+            F.make_date((month / 100).cast("int"), month % 100, F.lit(1)).alias("date"))
+        self._write(months.distinct().withColumn("batch_id", F.lit(batch_id)), "dim_date", batch_id)
 
 
 def _older(log: DataFrame, batch_id: int | None) -> DataFrame:
     return log if batch_id is None else log.where(F.col("batch_id") < batch_id)
 
 
+_CELL_KEY = ["date_key", "region_key", "market_key"]
 _MANIFEST_SCHEMA = ("delivery_id bigint, source_file string, export string, received_at timestamp_ntz, "
                     "declared_encoding string, line_count int, batch_id bigint")
 _OBS_SCHEMA = ("source_file string, line_no int, region string, province string, metric string, "

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 
 from panelstat import jobs
-from panelstat.operators import landings, parse
+from panelstat.operators import conform, landings, parse
 from panelstat.plans.warehouse import ingest
 from panelstat.session import new_run_dir
 from panelstat.sql.compare import diff_rows
@@ -122,3 +122,43 @@ def test_tables_may_be_files_or_folders(spark, data_root):
     found = jobs.stream_delivery_validation(spark, base)
     assert diff_rows(_rows(found), _rows(jobs.validate_deliveries(spark, source))) == []
     assert diff_rows(_rows(jobs.refresh_star_incremental(spark, base)), _rows(jobs.refresh_star_incremental(spark, source))) == []
+
+
+def test_files_share_cells_under_two_labels_of_a_region(spark):
+    b = LandingBuilder()
+    b.region_map.append(("Alfa Norte", "Alfa", False))
+    b.land("h1.csv", "hotel", [HOTEL_HEADER, "01 Alfa;;Pernoctaciones;;2024M07;100", "01 Alfa;;Pernoctaciones;;2024M08;7"], ts(1))
+    b.land("h2.csv", "hotel", [HOTEL_HEADER, "03 Alfa Norte;;Pernoctaciones;;2024M07;5"], ts(2))
+    b.land("h1.csv", "hotel", [HOTEL_HEADER, "01 Alfa;;Viajero;;2024M09;1"], ts(3))
+    base, run = tempfile.mkdtemp(prefix="landing-", dir="/tmp"), new_run_dir(spark, "test-shared-cells")
+    spark.createDataFrame(b.region_map, "label string, region string, is_island boolean").write.parquet(f"{base}/region_map.parquet")
+    found = []
+    for delivery in (1000, 1001, 1002):
+        write_parts(b, base, str(delivery), {delivery}, {delivery})
+        state = run_landing_stream(spark, base, f"{run}/state", f"{run}/checkpoint")
+        found.append(sorted((r.date_key, r.travellers, r.overnight_stays) for r in state.fact_hotel().collect()))
+    assert found == [
+        [(202407, None, 100.0), (202408, None, 7.0)],
+        [(202407, None, 105.0), (202408, None, 7.0)],
+        [(202407, None, 5.0), (202409, 1.0, None)],
+    ]
+
+
+def test_first_landings_are_not_compared_with_earlier_ones(spark, monkeypatch):
+    """Observations go into the fact, and its cells to the reader, without being moved to find older versions."""
+    b = LandingBuilder()
+    b.land("h.csv", "hotel", [HOTEL_HEADER, "01 Alfa;;Pernoctaciones;;2024M07;1"], ts(1))
+    base, run = tempfile.mkdtemp(prefix="landing-", dir="/tmp"), new_run_dir(spark, "test-first")
+    spark.createDataFrame(b.region_map, "label string, region string, is_island boolean").write.parquet(f"{base}/region_map.parquet")
+    write_parts(b, base, "1", {1000}, {1000})
+    plans, conform_hotel = [], conform.conform_hotel
+
+    def noted(obs, region_map):
+        plans.append(obs._jdf.queryExecution().optimizedPlan().toString())
+        return conform_hotel(obs, region_map)
+
+    monkeypatch.setattr(conform, "conform_hotel", noted)
+    fact = run_landing_stream(spark, base, f"{run}/state", f"{run}/checkpoint").fact_hotel()
+    assert len(plans) == 1 and "Join" not in plans[0]
+    assert "hashpartitioning" not in fact._jdf.queryExecution().executedPlan().toString()
+    assert [r.overnight_stays for r in fact.collect()] == [1.0]
