@@ -16,7 +16,8 @@ file streams). Each micro-batch, in ``foreachBatch``:
 Readers take the latest version per file, so a later landing replaces a
 file's earlier rows as a whole (upsert by source file), and leave out the fact
 cells that a later batch replaced; as long as few are replaced, cells are read
-without moving them between tasks. Progress lives in the stream checkpoint:
+without moving them between tasks. A batch compares its rows only with earlier
+ones of the same regions and months. Progress lives in the stream checkpoint:
 after a stop, the stream resumes from the first uncommitted batch and replays
 it idempotently.
 """
@@ -183,35 +184,48 @@ class LandingState:
         self._write(obs.withColumn("batch_id", F.lit(batch_id)), "observations", batch_id)
         self._write(hotel_files.withColumn("batch_id", F.lit(batch_id)), "file_versions", batch_id)
 
-        self._refresh_cells(held.join(hotel_files, "source_file", "left_anti"), cells, batch_id)
+        self._refresh_cells(held, hotel_files, cells, batch_id)
         validated.unpersist()
         affected.unpersist()
 
-    def _refresh_cells(self, others: DataFrame, current: DataFrame, batch_id: int) -> None:
-        """Write anew the fact cells touched by the old or the new rows of this batch's files.
+    def _refresh_cells(self, held: DataFrame, files: DataFrame, current: DataFrame, batch_id: int) -> None:
+        """Write anew the fact cells touched by the old or the new rows of this batch's ``files``.
 
-        ``others`` are the observations of all other files, ``current`` the cells before the batch.
+        ``held`` are all observations before the batch, ``current`` the cells before it.
         """
         # A blank hotel region is the national total: compare on its label.
         label = F.coalesce(F.col("region"), F.lit(HOTEL_BLANK_REGION_LABEL)).alias("label")
         new = self.spark.read.schema(_OBS_SCHEMA).parquet(f"{self.dir}/observations/batch_id={batch_id}")
         old = self.spark.read.parquet(f"{self.dir}/touched_cells/batch_id={batch_id}")
-        recode = self.region_map.select("label", F.col("region").alias("published"))
-        touched = old.select("date", label).unionByName(new.select("date", label)).distinct().join(
-            recode, "label").select("date", "published").distinct()
+        changed = old.select("date", label).unionByName(new.select("date", label))
+        dim_region = star.build_dim_region(self.region_map, self.spark)
+
+        # Only regions that earlier batches hold too, under any label, have rows to compare. This
+        # list is written first: Spark then knows its size and sends a short one to all tasks,
+        # so that the growing tables of earlier rows and cells stay where they are.
+        regions = self.region_map.join(dim_region, "region").select("label", "region_key").distinct()
+        months = changed.groupBy("label").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+        months = months.join(regions, "label").groupBy("region_key").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        known = held.select(label).distinct().join(regions, "label").select("region_key")
+        self._write(months.join(known, "region_key", "left_semi").join(regions, "region_key"), "shared_regions", batch_id)
+        shared = self.spark.read.parquet(f"{self.dir}/shared_regions/batch_id={batch_id}")
+        touched = changed.join(shared, "label").select("date", "region_key").distinct()
 
         # The new rows all lie in touched cells; of the other files, those rows count that
         # share a cell with them, under any label of its region.
-        labels = touched.join(recode, "published").select("date", F.col("label").alias("_label"))
-        shared = others.withColumn("_label", label).join(labels, ["date", "_label"], "left_semi").drop("_label")
-        hotel = conform.conform_hotel(new.unionByName(shared), self.region_map)
-        dim_region = star.build_dim_region(self.region_map, self.spark)
+        others = held.join(files, "source_file", "left_anti").withColumn("_label", label).join(
+            shared, (F.col("_label") == F.col("label")) & F.col("date").between(F.col("first"), F.col("last")), "left_semi")
+        labels = touched.join(shared, "region_key").select("date", F.col("label").alias("_label"))
+        hotel = conform.conform_hotel(
+            new.unionByName(others.join(labels, ["date", "_label"], "left_semi").drop("_label")), self.region_map)
         self._write(star.key_hotel(hotel, dim_region), "fact_hotel", batch_id)
 
         # Earlier cells give way to the new ones, or to none where no row is left.
-        keys = touched.join(dim_region, F.col("published") == F.col("region")).select(
-            star.date_key(F.col("date")).alias("date_key"), "region_key")
-        replaced = current.join(keys, ["date_key", "region_key"], "left_semi")
+        near = shared.select(F.col("region_key").alias("_region"), star.date_key(F.col("first")).alias("_first"),
+                             star.date_key(F.col("last")).alias("_last"))
+        replaced = current.join(
+            near, (F.col("region_key") == F.col("_region")) & F.col("date_key").between(F.col("_first"), F.col("_last")), "left_semi"
+        ).join(touched.select(star.date_key(F.col("date")).alias("date_key"), "region_key"), ["date_key", "region_key"], "left_semi")
         self._write(replaced.select(*_CELL_KEY, F.col("batch_id").alias("written_by")), "replaced_cells", batch_id)
 
         # Keep the calendar in step with the months the new cells bring.

@@ -1,5 +1,8 @@
 """The landing stream resumes after a stop and ends equal to the batch jobs."""
 
+import contextlib
+import io
+import re
 import tempfile
 
 import pytest
@@ -162,3 +165,30 @@ def test_first_landings_are_not_compared_with_earlier_ones(spark, monkeypatch):
     assert len(plans) == 1 and "Join" not in plans[0]
     assert "hashpartitioning" not in fact._jdf.queryExecution().executedPlan().toString()
     assert [r.overnight_stays for r in fact.collect()] == [1.0]
+
+
+def test_later_landings_leave_earlier_rows_in_place(spark, monkeypatch):
+    """Of the earlier files, only rows that may share a cell with the batch are moved between tasks."""
+    b = LandingBuilder()
+    months = [f"{year}M{month:02d}" for year in range(2000, 2020) for month in range(1, 13)]
+    b.land("h1.csv", "hotel", [HOTEL_HEADER, *[f"01 Alfa;;Pernoctaciones;;{month};1" for month in months]], ts(1))
+    b.land("h2.csv", "hotel", [HOTEL_HEADER, "02 Isla Beta;;Pernoctaciones;;2005M07;5"], ts(2))
+    b.land("h3.csv", "hotel", [HOTEL_HEADER, "01 Alfa;;Pernoctaciones;;2005M07;3"], ts(3))
+    base, run = tempfile.mkdtemp(prefix="landing-", dir="/tmp"), new_run_dir(spark, "test-later")
+    spark.createDataFrame(b.region_map, "label string, region string, is_island boolean").write.parquet(f"{base}/region_map.parquet")
+    moved, conform_hotel = [], conform.conform_hotel
+
+    def noted(obs, region_map):
+        obs.collect()
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            obs.explain("formatted")
+        moved.append([float(rows) for rows in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())])
+        return conform_hotel(obs, region_map)
+
+    monkeypatch.setattr(conform, "conform_hotel", noted)
+    for delivery in (1000, 1001, 1002):
+        write_parts(b, base, str(delivery), {delivery}, {delivery})
+        state = run_landing_stream(spark, base, f"{run}/state", f"{run}/checkpoint")
+    assert len(moved) == 3 and moved[2] and max(moved[1] + moved[2]) < 10
+    nights = {(r.region_key, r.date_key): r.overnight_stays for r in state.fact_hotel().collect()}
+    assert len(nights) == len(months) + 1 and sorted(nights.values())[-2:] == [4.0, 5.0]
